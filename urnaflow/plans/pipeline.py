@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urnaflow import functions as fx
-from urnaflow import workspace
+from urnaflow import profile, workspace
 from urnaflow.operators import episodes, metrics
+from urnaflow.operators.sizing import broadcast_if_small
 from urnaflow.operators.ingest import keep_latest, parse_lines, raw_events, usable_line
 from urnaflow.sources import sinks
 from urnaflow.sources.tables import (
@@ -34,30 +35,63 @@ RAW_PARTITIONS = ("turno", "uf")
 VOTE_PARTITIONS = ("turno", "uf", "zona")
 
 
-def vote_events_of(log_lines: DataFrame, ties: str = "peers", on_miss: str = "blank") -> DataFrame:
+def vote_events_of(
+    log_lines: DataFrame,
+    ties: str = "peers",
+    on_miss: str = "blank",
+    drop_round1_copies: bool = False,
+) -> DataFrame:
     """Vote events straight from delivered log lines.
 
     Only vote messages and context lines leave the scan. They are shuffled
     once on (file, second); the latest-delivery filter is a broadcast
     semi-join and repeat removal, per-second aggregation and the join back
     all reuse that partitioning.
+
+    ``drop_round1_copies=True`` drops the lines of a round-1 folder's file
+    when the same machine's file (same state, same name) has raw events in
+    the round-2 folder, whose delivery covers both rounds.
     """
     line = F.col("line")
     candidates = log_lines.where(usable_line(line, F.col("path")) & episodes.may_be_vote_relevant(line))
-    prepared = episodes.cluster_by_second(episodes.prepare_lines(parse_lines(candidates), on_miss=on_miss))
+    parsed = parse_lines(candidates)
+    if drop_round1_copies:
+        parsed = without_round1_copies(parsed, log_lines)
+    prepared = episodes.cluster_by_second(episodes.prepare_lines(parsed, on_miss=on_miss))
     current = keep_latest(prepared, log_lines, path_col=episodes.FILE, flags=("_vote",))
     return episodes.number_votes(current, ties)
 
 
+def without_round1_copies(parsed: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Parsed lines minus round-1 files whose machine also has a round-2 file.
+
+    The round-2 machines are one row per file, broadcast when their checked
+    size allows; the anti-join touches round-1 lines only.
+    """
+    machine = fx.base_name(F.col("log_file_name"))
+    round2 = (
+        raw_events(log_lines, keep=F.col("turno") == "2")
+        .select("uf", machine.alias("_machine"))
+        .distinct()
+        .withColumn("_in_round2", F.lit(True))
+    )
+    keyed = parsed.withColumn("_machine", machine).join(broadcast_if_small(round2), ["uf", "_machine"], "left")
+    copy = F.coalesce(F.col("turno") == "1", F.lit(False)) & F.col("_in_round2").isNotNull()
+    return keyed.where(~copy).drop("_machine", "_in_round2")
+
+
 def vote_statistics_of(
     log_lines: DataFrame,
     ties: str = "peers",
     on_miss: str = "blank",
     per_file: bool = False,
     complete_only: bool = False,
+    drop_round1_copies: bool = False,
 ) -> DataFrame:
-    """Vote statistics straight from delivered log lines."""
-    votes = vote_events_of(log_lines, ties, on_miss)
+    """Vote statistics straight from delivered log lines, with the opt-in
+    variants of vote cutting (``ties``, ``on_miss``, ``complete_only``,
+    ``drop_round1_copies``) and grouping (``per_file``)."""
+    votes = vote_events_of(log_lines, ties, on_miss, drop_round1_copies)
     if complete_only:
         votes = episodes.complete_votes(votes)
     return metrics.vote_statistics(votes, per_file=per_file)
@@ -208,9 +242,9 @@ def _own_value_sql(guard: str, pattern: str, on_miss: str = "blank") -> str:
     return f"CASE WHEN {test} THEN regexp_extract(operation, '{pattern}', 1) END"
 
 
-def _vote_events_cte(on_miss: str = "blank", ties: str = "peers") -> str:
-    from urnaflow import profile
-
+def _vote_events_cte(
+    on_miss: str = "blank", ties: str = "peers", prefix: str = RAW_EVENTS_CTE, raw_table: str = "raw_events"
+) -> str:
     owns = ",\n    ".join(
         f"{_own_value_sql(f.guard, f.pattern, on_miss)} AS own_{f.name}" for f in profile.CONTEXT_FIELDS
     )
@@ -224,13 +258,13 @@ def _vote_events_cte(on_miss: str = "blank", ties: str = "peers") -> str:
         f"OVER ({frame}) AS {f.name}"
         for f in profile.CONTEXT_FIELDS
     )
-    return RAW_EVENTS_CTE + f""",
+    return prefix + f""",
 context_lines AS (
   SELECT datetime, operation, log_file_name, line_no, uf,
     coalesce(date_diff('second', TIMESTAMP '1970-01-01 00:00:00', datetime), -9223372036854775807) AS tk,
     CASE WHEN operation = '{profile.CAST}' THEN 1 ELSE 0 END AS is_cast,
     {owns}
-  FROM raw_events
+  FROM {raw_table}
   WHERE operation_label_2 IN ('VOTA', 'GAP')
 ),
 carried AS (
@@ -252,9 +286,7 @@ VOTE_EVENTS_CTE = _vote_events_cte()
 VOTE_EVENTS_SQL = "WITH " + VOTE_EVENTS_CTE + "\nSELECT * FROM vote_events"
 
 
-def _vote_statistics_cte(source_cte: str, per_file: bool = False) -> str:
-    from urnaflow import profile
-
+def _vote_statistics_cte(source_cte: str, per_file: bool = False, table: str = "vote_events") -> str:
     key = "turno, uf, zona, secao, vote_local_id" + (", log_file_name" if per_file else "")
     order = "datetime NULLS FIRST, log_file_name, line_no"
     okey = "{'n': datetime IS NOT NULL, 't': coalesce(datetime, TIMESTAMP '1970-01-01'), 'f': log_file_name, 'l': line_no}"
@@ -268,7 +300,7 @@ gaps AS (
   SELECT *,
     date_diff('second', lag(datetime) OVER (PARTITION BY {key} ORDER BY {order}), datetime) AS gap,
     {phase} AS phase
-  FROM vote_events
+  FROM {table}
 ),
 vote_statistics AS (
   SELECT
@@ -292,3 +324,66 @@ vote_statistics AS (
 
 VOTE_STATISTICS_CTE = _vote_statistics_cte(VOTE_EVENTS_CTE)
 VOTE_STATISTICS_SQL = "WITH " + VOTE_STATISTICS_CTE + "\nSELECT * FROM vote_statistics"
+
+VOTE_STATISTICS_PER_FILE_SQL = (
+    "WITH " + _vote_statistics_cte(VOTE_EVENTS_CTE, per_file=True) + "\nSELECT * FROM vote_statistics"
+)
+VOTE_STATISTICS_LINE_TIES_SQL = (
+    "WITH " + _vote_statistics_cte(_vote_events_cte(ties="line")) + "\nSELECT * FROM vote_statistics"
+)
+VOTE_EVENTS_KEEP_CONTEXT_SQL = "WITH " + _vote_events_cte(on_miss="skip") + "\nSELECT * FROM vote_events"
+_COMPLETE_CTE = VOTE_EVENTS_CTE + f""",
+complete_votes AS (
+  SELECT * FROM vote_events v WHERE (
+    SELECT count(*) FILTER (WHERE o.operation = '{profile.CAST}') FROM vote_events o
+    WHERE o.turno IS NOT DISTINCT FROM v.turno AND o.uf IS NOT DISTINCT FROM v.uf
+      AND o.log_file_name = v.log_file_name AND o.vote_local_id = v.vote_local_id) = 1)"""
+VOTE_STATISTICS_COMPLETE_ONLY_SQL = (
+    "WITH " + _vote_statistics_cte(_COMPLETE_CTE, table="complete_votes") + "\nSELECT * FROM vote_statistics"
+)
+_DEDUP_RAW_CTE = RAW_EVENTS_CTE + r""",
+raw_kept AS (
+  SELECT * FROM raw_events r
+  WHERE NOT (r.turno = '1' AND EXISTS (
+    SELECT 1 FROM raw_events t WHERE t.turno = '2' AND t.uf = r.uf
+      AND regexp_extract(t.log_file_name, '([^/]*)$', 1) = regexp_extract(r.log_file_name, '([^/]*)$', 1))))"""
+VOTE_STATISTICS_DEDUP_COPIES_SQL = (
+    "WITH "
+    + _vote_statistics_cte(_vote_events_cte(prefix=_DEDUP_RAW_CTE, raw_table="raw_kept"))
+    + "\nSELECT * FROM vote_statistics"
+)
+
+
+# Variant queries over a folder of delivered tables.
+
+
+def vote_statistics_per_file_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote statistics with each machine log kept apart."""
+    return vote_statistics_of(read_log_lines(spark, tables_dir), per_file=True)
+
+
+def vote_statistics_line_ties_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote statistics with same-second lines taken one at a time."""
+    return vote_statistics_of(read_log_lines(spark, tables_dir), ties="line")
+
+
+def vote_statistics_complete_only_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote statistics over votes with exactly one recorded-vote line."""
+    return vote_statistics_of(read_log_lines(spark, tables_dir), complete_only=True)
+
+
+def vote_events_keep_context_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote events where a context line without a value keeps the old one."""
+    return vote_events_of(read_log_lines(spark, tables_dir), on_miss="skip")
+
+
+def vote_statistics_dedup_copies_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote statistics without the round-1 copies of machines delivered after
+    both rounds."""
+    return vote_statistics_of(read_log_lines(spark, tables_dir), drop_round1_copies=True)
+
+
+def vote_events_readback_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote events written partitioned by round, state and zone, read back
+    from the root with the declared schema."""
+    return vote_events_table(spark, tables_dir)
