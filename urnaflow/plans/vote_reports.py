@@ -282,3 +282,9 @@ VOTE_EVENT_GAPS_SQL = _with(
     + "date_diff('second', lag(datetime) OVER (PARTITION BY turno, uf, zona, secao, vote_local_id "
     + "ORDER BY datetime NULLS FIRST, log_file_name, line_no), datetime) AS gap_seconds FROM vote_events"
 )
+
+
+LIVE_TURNOUT_SQL = _with(f"""
+SELECT time_bucket(INTERVAL 15 MINUTE, datetime) AS window_start,
+  time_bucket(INTERVAL 15 MINUTE, datetime) + INTERVAL 15 MINUTE AS window_end, uf, turno, count(*) AS votes
+FROM vote_events WHERE operation = '{profile.CAST}' AND datetime IS NOT NULL GROUP BY ALL""")
