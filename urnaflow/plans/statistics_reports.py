@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from urnaflow import workspace
 from urnaflow.functions import seconds_between
 from urnaflow.plans.pipeline import VOTE_STATISTICS_CTE, vote_statistics_of
 from urnaflow.sources.tables import STATISTICS_COLUMNS, STATISTICS_KEY, read_log_lines
@@ -487,3 +488,61 @@ SELECT NR_TURNO, SG_UF, NR_ZONA, NR_SECAO,
   CAST(sum(TEMPO_TOTAL) AS BIGINT) AS total_seconds,
   coalesce(date_diff('second', min(DT_INICIO_VOTO), max(DT_FIM_VOTO)) < sum(TEMPO_TOTAL), false) AS violates
 FROM vote_statistics GROUP BY ALL""")
+
+
+# Audit: sections whose timing or biometric pattern departs from their peers.
+
+SECTION_METRICS = ("median_total", "manual_share", "mean_attempts", "untimed_share")
+
+
+def section_profiles(stats: DataFrame) -> DataFrame:
+    """Per section: votes and four metrics of its votes' timing and
+    identification."""
+    return stats.groupBy(*SECTION).agg(
+        F.count("*").alias("votes"),
+        F.percentile_approx("TEMPO_TOTAL", 0.5, 10_000).cast("double").alias("median_total"),
+        (F.count_if(~F.col("IND_SUCESSO_BIOMETRIA")) / F.count("IND_SUCESSO_BIOMETRIA")).alias("manual_share"),
+        F.avg("NR_TENTATIVAS_BIOMETRIA").alias("mean_attempts"),
+        (F.count_if(F.col("TEMPO_TOTAL").isNull()) / F.count("*")).alias("untimed_share"),
+    )
+
+
+def anomalous_sections(stats: DataFrame, threshold: float = 3.5, min_votes: int = 20) -> DataFrame:
+    """Sections with at least ``min_votes`` votes whose metrics lie more than
+    ``threshold`` robust z-scores from the sections of their state and round.
+
+    The robust z-score is (x - median) / (1.4826 * MAD) within the state and
+    round. Medians and MADs come from ``percentile_approx`` sketches, so the
+    peer statistics never gather a state's sections in one task; the peer
+    table has one row per state and round and is broadcast.
+    """
+    workspace.shared_dir(stats.sparkSession)
+    # One row per section, used three times: computed once and checkpointed
+    # to the shared folder.
+    prof = section_profiles(stats).where(F.col("votes") >= min_votes).checkpoint()
+    peers = prof.groupBy("SG_UF", "NR_TURNO").agg(
+        *[F.percentile_approx(m, 0.5, 10_000).alias(f"_med_{m}") for m in SECTION_METRICS]
+    )
+    dev = prof.join(F.broadcast(peers), ["SG_UF", "NR_TURNO"], "left").select(
+        "*", *[F.abs(F.col(m) - F.col(f"_med_{m}")).alias(f"_dev_{m}") for m in SECTION_METRICS]
+    )
+    mads = dev.groupBy("SG_UF", "NR_TURNO").agg(
+        *[F.percentile_approx(f"_dev_{m}", 0.5, 10_000).alias(f"_mad_{m}") for m in SECTION_METRICS]
+    )
+    scored = dev.join(F.broadcast(mads), ["SG_UF", "NR_TURNO"], "left")
+    zs = {
+        m: F.when(F.col(f"_mad_{m}") > 0, (F.col(m) - F.col(f"_med_{m}")) / (1.4826 * F.col(f"_mad_{m}")))
+        for m in SECTION_METRICS
+    }
+    flagged = F.array_compact(
+        F.array(*[F.when(F.abs(z) > threshold, F.lit(m)) for m, z in zs.items()])
+    )
+    return scored.select(
+        *SECTION, "votes", *SECTION_METRICS,
+        *[z.alias(f"z_{m}") for m, z in zs.items()],
+        flagged.alias("reasons"),
+    ).where(F.size("reasons") > 0)
+
+
+def anomalous_sections_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalous_sections(_stats(spark, tables_dir))
