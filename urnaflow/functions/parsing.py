@@ -20,7 +20,7 @@ _FOLDER_PARTS = r"^([^_]+)_([^_]+)$"
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank_line(line: Column) -> Column:

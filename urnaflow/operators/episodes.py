@@ -33,6 +33,14 @@ from urnaflow.sources.tables import VOTE_EVENT_COLUMNS
 
 FILE = "log_file_name"
 TIME_KEY = "_tkey"
+# Kind of a prepared line: 0 names context only, 1 is a vote message, 2 is
+# a CAST. Both branches of the join back read it (one counts CASTs, the
+# other keeps vote lines), so the plan shares one shuffle of the lines.
+KIND = "_kind"
+
+
+def _is_cast_kind() -> Column:
+    return F.col(KIND) == 2
 _NULL_TIME_KEY = -(2**63)
 
 
@@ -73,7 +81,7 @@ def prepare_lines(
     fields: Sequence[ContextField] = profile.CONTEXT_FIELDS,
     on_miss: str = "blank",
 ) -> DataFrame:
-    """Vote-relevant raw events with their time key, CAST flag and own
+    """Vote-relevant raw events with their time key, line kind and own
     context values; extra columns of ``raw`` (such as the delivery time)
     are kept."""
     op = F.col("operation")
@@ -86,8 +94,7 @@ def prepare_lines(
         "operation",
         *extra,
         time_key(F.col("datetime")).alias(TIME_KEY),
-        fx.is_cast(op).cast("int").alias("_cast"),
-        fx.is_vote_message(op).cast("int").alias("_vote"),
+        F.when(fx.is_cast(op), 2).when(fx.is_vote_message(op), 1).otherwise(0).alias(KIND),
         *[fx.own_context_value(op, f, on_miss).alias(f"_own_{f.name}") for f in fields],
     )
 
@@ -100,7 +107,7 @@ def cluster_by_second(prepared: DataFrame) -> DataFrame:
 def _per_second(prepared: DataFrame, fields: Sequence[ContextField]) -> DataFrame:
     own = {f.name: F.col(f"_own_{f.name}") for f in fields}
     return prepared.groupBy(FILE, TIME_KEY).agg(
-        F.sum("_cast").alias("_sec_cast"),
+        F.count_if(_is_cast_kind()).alias("_sec_cast"),
         *[
             F.max_by(own[f.name], F.when(own[f.name].isNotNull(), F.col("line_no"))).alias(
                 f"_sec_{f.name}"
@@ -116,7 +123,7 @@ def _finish(joined: DataFrame, fields: Sequence[ContextField], cum: Column, valu
         "operation": F.col("operation"),
         FILE: F.col(FILE),
         "line_no": F.col("line_no"),
-        "vote_local_id": (cum - F.col("_cast")).cast("bigint"),
+        "vote_local_id": (cum - _is_cast_kind().cast("int")).cast("bigint"),
         "uf": F.col("uf"),
     }
     for f in fields:
@@ -143,7 +150,7 @@ def number_votes(
         raise ValueError(f"ties must be 'peers' or 'line', not {ties!r}")
     per_second = _per_second(prepared, fields)
     by_file = Window.partitionBy(FILE).orderBy(TIME_KEY)
-    votes_only = F.col("_vote") == 1
+    votes_only = F.col(KIND) >= 1
 
     if ties == "peers":
         upto = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -168,7 +175,7 @@ def number_votes(
     )
     within = prepared.select(
         *prepared.columns,
-        F.sum("_cast").over(in_second).alias("_in"),
+        F.sum(_is_cast_kind().cast("int")).over(in_second).alias("_in"),
         *[F.last(f"_own_{f.name}", ignorenulls=True).over(in_second).alias(f"_in_{f.name}") for f in fields],
     )
     joined = within.where(votes_only).join(carry, [FILE, TIME_KEY])

@@ -48,10 +48,18 @@ def keep_latest(
     """
     latest = broadcast_if_small(latest_delivery_keys(log_lines)).withColumnRenamed("path", path_col)
     current = rows.join(latest, [path_col, "file_modified_at"], "left_semi")
+    return remove_repeats(current, flags)
+
+
+def remove_repeats(rows: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` with full copies removed: a hash aggregate on the whole row,
+    which reuses any partitioning the rows have on some of their columns.
+    Integer ``flags`` columns are aggregated rather than grouped (see
+    ``keep_latest``)."""
     if not flags:
-        return current.distinct()
-    keys = [c for c in current.columns if c not in flags]
-    return current.groupBy(*keys).agg(*[F.max(f).alias(f) for f in flags]).select(*rows.columns)
+        return rows.distinct()
+    keys = [c for c in rows.columns if c not in flags]
+    return rows.groupBy(*keys).agg(*[F.max(f).alias(f) for f in flags]).select(*rows.columns)
 
 
 def latest_deliveries(log_lines: DataFrame, keep: Column | None = None) -> DataFrame:
@@ -60,20 +68,33 @@ def latest_deliveries(log_lines: DataFrame, keep: Column | None = None) -> DataF
     return keep_latest(rows, log_lines)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Raw events of the given (path, line_no, line) rows, one per row.
+def delivery_files(log_lines: DataFrame) -> DataFrame:
+    """One row per path: its latest delivery time and, from its folder,
+    whether the folder is ``{round}_{state}`` and its round and state.
+
+    Everything derived from the path is computed here, once per file, not
+    on every line.
+    """
+    folder = fx.folder_of(F.col("path"))
+    return latest_delivery_keys(log_lines).select(
+        "path",
+        "file_modified_at",
+        fx.folder_is_valid(folder).alias("folder_ok"),
+        fx.folder_part(folder, 1).alias("turno"),
+        fx.folder_part(folder, 2).alias("uf"),
+    )
+
+
+def parse_fields(lines: DataFrame) -> DataFrame:
+    """The six fields of each (path, line_no, line) row; other input
+    columns (such as ``file_modified_at``) are carried along.
 
     Fields past the sixth are dropped and missing ones are NULL; the time is
-    parsed as zone-less local time, NULL when invalid. Any other input
-    column (such as ``file_modified_at``) is carried along.
+    parsed as zone-less local time, NULL when invalid.
     """
-    extra = [c for c in lines.columns if c not in ("path", "line_no", "line")]
+    extra = [c for c in lines.columns if c not in ("line_no", "line")]
     staged = lines.select(
-        "path",
-        "line_no",
-        *extra,
-        fx.split_fields(fx.strip_carriage_return(F.col("line"))).alias("_f"),
-        fx.folder_of(F.col("path")).alias("_d"),
+        *extra, "line_no", fx.split_fields(fx.strip_carriage_return(F.col("line"))).alias("_f")
     )
 
     def field(i: int) -> Column:
@@ -86,31 +107,46 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         field(3).alias("operation_label_2"),
         field(4).alias("operation"),
         field(5).alias("operation_id"),
-        fx.folder_part(F.col("_d"), 2).alias("uf"),
-        fx.folder_part(F.col("_d"), 1).alias("turno"),
-        F.col("path").alias("log_file_name"),
-        F.col("line_no"),
+        "line_no",
         *extra,
     )
 
 
+def current_events(
+    log_lines: DataFrame, lines: DataFrame | None = None, keep: Column | None = None
+) -> DataFrame:
+    """Parsed lines of each path's latest delivery in a well-named folder,
+    with state and round, before repeat removal.
+
+    ``lines`` is a pre-filtered subset of ``log_lines`` (default: all
+    non-blank lines); ``keep`` is a condition on raw-event columns. The
+    per-file table is joined by broadcast when its checked size allows, so
+    parsing, the latest-delivery filter and ``keep`` all run before any
+    shuffle of lines.
+    """
+    if lines is None:
+        lines = log_lines.where(~fx.is_blank_line(F.col("line")))
+    files = delivery_files(log_lines).where(F.col("folder_ok")).drop("folder_ok")
+    parsed = parse_fields(lines.where(~fx.is_blank_line(F.col("line"))))
+    joined = parsed.join(broadcast_if_small(files), ["path", "file_modified_at"])
+    events = joined.withColumnRenamed("path", "log_file_name")
+    return events if keep is None else events.where(keep)
+
+
 def usable_line(line: Column, path: Column) -> Column:
     """A line that becomes a raw event: not blank, in a well-named folder."""
     return ~fx.is_blank_line(line) & fx.folder_is_valid(fx.folder_of(path))
 
 
 def raw_events(log_lines: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Typed raw events of the latest deliveries.
+    """Typed raw events of the latest deliveries, a line read twice counted
+    once.
 
-    ``keep`` is a condition on raw-event columns; it is applied right after
-    parsing, before any shuffle, so a job that needs few lines moves few.
+    ``keep`` is a condition on raw-event columns; it is applied before any
+    shuffle, so a job that needs few lines moves few.
     """
-    usable = log_lines.where(usable_line(F.col("line"), F.col("path")))
-    parsed = parse_lines(usable)
-    if keep is not None:
-        parsed = parsed.where(keep)
-    current = keep_latest(parsed, log_lines, path_col="log_file_name")
-    return current.select(*RAW_EVENT_COLUMNS)
+    events = current_events(log_lines, keep=keep)
+    return events.select(*RAW_EVENT_COLUMNS, "file_modified_at").distinct().select(*RAW_EVENT_COLUMNS)
 
 
 def reject_reason(line: Column, path: Column) -> Column:

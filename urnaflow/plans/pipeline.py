@@ -19,7 +19,7 @@ from urnaflow import functions as fx
 from urnaflow import profile, workspace
 from urnaflow.operators import episodes, metrics
 from urnaflow.operators.sizing import broadcast_if_small
-from urnaflow.operators.ingest import keep_latest, parse_lines, raw_events, usable_line
+from urnaflow.operators.ingest import current_events, raw_events, remove_repeats
 from urnaflow.sources import sinks
 from urnaflow.sources.tables import (
     RAW_EVENT_COLUMNS,
@@ -44,22 +44,21 @@ def vote_events_of(
     """Vote events straight from delivered log lines.
 
     Only vote messages and context lines leave the scan. They are shuffled
-    once on (file, second); the latest-delivery filter is a broadcast
-    semi-join and repeat removal, per-second aggregation and the join back
-    all reuse that partitioning.
+    once on (file, second); the latest-delivery filter is a broadcast join
+    with the per-file table, and repeat removal, per-second aggregation and
+    the join back all reuse that partitioning.
 
     ``drop_round1_copies=True`` drops the lines of a round-1 folder's file
     when the same machine's file (same state, same name) has raw events in
     the round-2 folder, whose delivery covers both rounds.
     """
     line = F.col("line")
-    candidates = log_lines.where(usable_line(line, F.col("path")) & episodes.may_be_vote_relevant(line))
-    parsed = parse_lines(candidates)
+    candidates = log_lines.where(~fx.is_blank_line(line) & episodes.may_be_vote_relevant(line))
+    events = current_events(log_lines, candidates)
     if drop_round1_copies:
-        parsed = without_round1_copies(parsed, log_lines)
-    prepared = episodes.cluster_by_second(episodes.prepare_lines(parsed, on_miss=on_miss))
-    current = keep_latest(prepared, log_lines, path_col=episodes.FILE, flags=("_vote",))
-    return episodes.number_votes(current, ties)
+        events = without_round1_copies(events, log_lines)
+    prepared = episodes.cluster_by_second(episodes.prepare_lines(events, on_miss=on_miss))
+    return episodes.number_votes(remove_repeats(prepared, flags=(episodes.KIND,)), ties)
 
 
 def without_round1_copies(parsed: DataFrame, log_lines: DataFrame) -> DataFrame:
