@@ -512,7 +512,7 @@ def anomalous_sections(stats: DataFrame, threshold: float = 3.5, min_votes: int
     ``threshold`` robust z-scores from the sections of their state and round.
 
     The robust z-score is (x - median) / (1.4826 * MAD) within the state and
-    round. Medians and MADs come from ``percentile_approx`` sketches, so the
+    round (1.2533 * mean absolute deviation when the MAD is 0). Medians and MADs come from ``percentile_approx`` sketches, so the
     peer statistics never gather a state's sections in one task; the peer
     table has one row per state and round and is broadcast.
     """
@@ -527,13 +527,18 @@ def anomalous_sections(stats: DataFrame, threshold: float = 3.5, min_votes: int
         "*", *[F.abs(F.col(m) - F.col(f"_med_{m}")).alias(f"_dev_{m}") for m in SECTION_METRICS]
     )
     mads = dev.groupBy("SG_UF", "NR_TURNO").agg(
-        *[F.percentile_approx(f"_dev_{m}", 0.5, 10_000).alias(f"_mad_{m}") for m in SECTION_METRICS]
+        *[F.percentile_approx(f"_dev_{m}", 0.5, 10_000).alias(f"_mad_{m}") for m in SECTION_METRICS],
+        *[F.avg(f"_dev_{m}").alias(f"_meanad_{m}") for m in SECTION_METRICS],
     )
     scored = dev.join(F.broadcast(mads), ["SG_UF", "NR_TURNO"], "left")
-    zs = {
-        m: F.when(F.col(f"_mad_{m}") > 0, (F.col(m) - F.col(f"_med_{m}")) / (1.4826 * F.col(f"_mad_{m}")))
-        for m in SECTION_METRICS
-    }
+
+    def spread(m: str) -> Column:
+        # Most peers equal give a zero MAD; then the mean absolute deviation
+        # sets the scale instead.
+        mad, mean_ad = F.col(f"_mad_{m}"), F.col(f"_meanad_{m}")
+        return F.when(mad > 0, 1.4826 * mad).when(mean_ad > 0, 1.2533 * mean_ad)
+
+    zs = {m: (F.col(m) - F.col(f"_med_{m}")) / spread(m) for m in SECTION_METRICS}
     flagged = F.array_compact(
         F.array(*[F.when(F.abs(z) > threshold, F.lit(m)) for m, z in zs.items()])
     )
