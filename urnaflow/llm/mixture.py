@@ -87,8 +87,8 @@ def _pair(seed: int):
         old_is_done = F.when(fill_old, (1 - old["p"]) * old["size"] <= new["p"] * new["size"]).otherwise(
             old["p"] * old["size"] <= (1 - new["p"]) * new["size"]
         )
-        keep = lambda p: F.greatest(F.lit(0.0), F.least(F.lit(1.0), p))
-        one = lambda filled: F.when(filled, F.lit(1)).otherwise(F.lit(0))
+        keep = lambda p: F.greatest(F.lit(0.0), F.least(F.lit(1.0), p))
+        one = lambda filled: F.when(filled, F.lit(1)).otherwise(F.lit(0))
         size, id_ = (F.when(old_is_done, old[name]).otherwise(new[name]) for name in ("size", "id"))
         whole = F.when(old_is_done, one(fill_old)).otherwise(one(~fill_old))
         left = F.when(old_is_done, _open(new["size"], new["id"], keep(new_p))).otherwise(_open(old["size"], old["id"], keep(old_p)))
