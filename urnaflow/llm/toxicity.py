@@ -76,9 +76,8 @@ class Gains:
         toxic, ordinary = (list(map(len, x.multi_compress_to_buffer(buffer, threads=1))) for x in self.compressors)
         self.known.update(zip(new, (b - a for a, b in zip(toxic, ordinary, strict=True)), strict=True))
 
-    def windows_over(self, texts: list[str | None], threshold: int) -> list[int]:
-        """For each text, how many different words gain at least `threshold` bytes, up to the most counted."""
-        documents = [words_of(text) for text in texts]
+    def windows_over(self, documents: list[set[str]], threshold: int) -> list[int]:
+        """For each set of words, how many gain at least `threshold` bytes, up to the most counted."""
         self.learn(set().union(*documents))
         over = {word for word in set().union(*documents) if self.known[word] >= threshold}
         return [min(MOST_WINDOWS, len(words & over)) for words in documents]
@@ -125,7 +124,7 @@ def _dictionary(words: list[str], size: int, samples: int) -> bytes:
         return (b"".join(encoded)[-size:] or b" ") + FRAME.encode()
 
 
-def fit_model(documents: list[tuple[str | None, int]]) -> ToxicityModel:
+def fit_model(documents: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     """Train on three quarters of the labelled texts and calibrate on the rest.
 
     Copies count once, so that one much repeated text can't decide what is
@@ -150,9 +149,9 @@ def fit_model(documents: list[tuple[str | None, int]]) -> ToxicityModel:
     for toxic_size, ordinary_size in DICTIONARY_SIZES:
         toxic, ordinary = _dictionary(toxic_words, toxic_size, 30_000), _dictionary(ordinary_words, ordinary_size, 60_000)
         gains = Gains(toxic, ordinary)
-        texts = [" ".join(examples[k][0]) for k in kept]
+        held_words = [examples[k][0] for k in kept]
         for threshold in range(2, 9):
-            counts = np.array(gains.windows_over(texts, threshold))
+            counts = np.array(gains.windows_over(held_words, threshold))
             hits, totals = (np.bincount(counts, weights, MOST_WINDOWS + 1) for weights in (truth, np.ones(len(truth))))
             scores = np.maximum.accumulate((hits + share) / (totals + 1))
             sure = np.where(truth == 1, scores[counts], 1 - scores[counts])
@@ -179,7 +178,7 @@ def train_toxicity(
         chosen = part if chosen is None else chosen.union(part)
     found = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).where("text is not null")
     rows = found.select(id_col, "text", "label").toArrow().sort_by(id_col)
-    return fit_model(list(zip(rows.column("text").to_pylist(), rows.column("label").to_pylist(), strict=True)))
+    return fit_model((text.as_py(), label.as_py()) for text, label in zip(rows.column("text"), rows.column("label"), strict=True))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:
@@ -196,7 +195,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                counts = gains.windows_over(part.column(at).to_pylist(), model.threshold)
+                counts = gains.windows_over([words_of(text) for text in part.column(at).to_pylist()], model.threshold)
                 scores = pa.array([model.scores[n] for n in counts], pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, name])
 
