@@ -26,7 +26,7 @@ from urnaflow.llm.staging import cut
 BLOCK_STARTS = (128, 16, 1)
 
 #: Bytes of text whose positions are named at once.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 #: Documents whose blocks or spans are sent to all executors, at most; for more, texts are shuffled.
 MOST_SENT = 1_000_000
@@ -35,15 +35,14 @@ MOST_SENT = 1_000_000
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of the batches with the bytes of their texts (the second column) and each one's length."""
     for batch in batches:
-        texts = [text.as_py().encode("utf-8", "replace") if text.is_valid else b"" for text in batch.column(1)]
-        first, size = 0, 0
-        for at, text in enumerate(texts):
-            size += len(text)
-            if size >= CHUNK_BYTES or at == len(texts) - 1:
-                part = texts[first : at + 1]
-                lengths = np.array([len(x) for x in part], np.int64)
-                yield batch.slice(first, at + 1 - first), np.frombuffer(b"".join(part), np.uint8), lengths
-                first, size = at + 1, 0
+        texts, first, size = [], 0, 0
+        for at, text in enumerate(batch.column(1)):
+            texts.append(text.as_py().encode("utf-8", "replace") if text.is_valid else b"")
+            size += len(texts[-1])
+            if size >= CHUNK_BYTES or at == batch.num_rows - 1:
+                lengths = np.array([len(x) for x in texts], np.int64)
+                yield batch.slice(first, at + 1 - first), np.frombuffer(b"".join(texts), np.uint8), lengths
+                texts, first, size = [], at + 1, 0
 
 
 def _anchored(data: np.ndarray, grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
