@@ -51,7 +51,7 @@ def _anchored(data: np.ndarray, grams: np.ndarray, starts: np.ndarray, lengths:
     first = np.flatnonzero(np.arange(len(data)) + length <= ends)
     anchor = substrings.anchors(grams, BLOCK_STARTS[0])[first]
     run = np.flatnonzero(np.diff(anchor, prepend=-1))
-    last = np.append(run[1:], len(first)) - 1
+    last = np.append(run, len(first))[1:] - 1
     at = anchor[run]
     return np.searchsorted(starts + lengths, first[run], side="right"), at, at - first[last], at - first[run]
 

@@ -3,8 +3,9 @@
 Linked documents start evenly spread over the shards. In each round every one of
 them asks to move to the shard where most of its neighbours are, itself included.
 How many may go from one shard to another follows from quotas: as many as come
-the other way, and as many more as the target has room for. Documents without
-links fill the room that is left.
+the other way, and as many more as the target has room for. A shard that had to
+turn documents away isn't asked in the next round, so they gather elsewhere.
+Documents without links fill the room that is left.
 """
 
 from __future__ import annotations
@@ -43,18 +44,24 @@ def place_linked(members: DataFrame, capacity: list[int]) -> DataFrame:
     total = rows.count()
     start = numbered(rows, [], ["row"], total, "n")
     placed = cut(start.select("row", (F.col("n") % shards).cast("int").alias("shard")))
+    full: list[int] = []
     for turn in range(MOST_ROUNDS):
         near = members.join(placed, "row").groupBy("link", "shard").agg(F.count("*").alias("n"))
         votes = members.join(near, "link").groupBy("row", "shard").agg(
             F.sum("n").alias("n"), F.max(F.xxhash64(F.lit(turn), "link", "shard")).alias("tie")
         )
-        best = votes.groupBy("row").agg(F.max(F.struct("n", "tie", "shard")).alias("best"))
+        mine = placed.select("row", F.col("shard").alias("own"))
+        possible = votes.join(mine, "row").where(~F.col("shard").isin(full) | (F.col("shard") == F.col("own")))
+        best = possible.groupBy("row").agg(F.max(F.struct("n", "tie", "shard")).alias("best"))
         asked = cut(placed.join(best, "row").select("row", "shard", F.col("best.shard").alias("to")))
         held = {r[0]: r[1] for r in asked.groupBy("shard").count().collect()}
         wanted = {(r[0], r[1]): r[2] for r in asked.where("shard <> to").groupBy("shard", "to").count().collect()}
         granted = move_quotas(wanted, [capacity[s] - held.get(s, 0) for s in range(shards)])
+        before, full = full, sorted({to for (of, to), n in wanted.items() if granted[of, to] < n})
         if not sum(granted.values()):
-            break
+            if full == before or not full:
+                break
+            continue
         quotas = members.sparkSession.createDataFrame([(*k, n) for k, n in granted.items()], "shard int, to int, quota long")
         movers = numbered(asked.where("shard <> to"), ["shard", "to"], ["row"], sum(wanted.values()), "n")
         moved = movers.join(F.broadcast(quotas), ["shard", "to"]).where("n < quota").select("row", F.col("to").alias("shard"))

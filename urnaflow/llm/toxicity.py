@@ -34,6 +34,9 @@ DICTIONARY_SIZES = ((8192, 32768), (8192, 65536), (16384, 110000))
 #: Windows counted per document, at most: beyond these, the score no longer changes.
 MOST_WINDOWS = 6
 
+#: Odd factors of the hashes whose minima tell near copies among the examples.
+SKETCH_FACTORS = tuple(np.uint32(x) for x in (1, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
+
 #: Words whose gains a task remembers, at most, before it starts anew.
 REMEMBERED_WORDS = 500_000
 
@@ -127,15 +130,16 @@ def _dictionary(words: list[str], size: int, samples: int) -> bytes:
 def fit_model(documents: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     """Train on three quarters of the labelled texts and calibrate on the rest.
 
-    Copies count once, so that one much repeated text can't decide what is
+    Copies and most near copies count once, so that one much repeated text can't decide what is
     toxic. Without toxic or without ordinary examples, every text gets the
     share of toxic ones.
     """
-    different: dict[tuple[int, int], tuple[set[str], int]] = {}
+    different: dict[tuple[int, ...], tuple[set[str], int]] = {}
     for text, label in documents:
         words = words_of(text)
-        hashes = [zlib.crc32(word.encode("utf-8", "replace")) for word in words] or [0]
-        different.setdefault((min(hashes), max(hashes)), (words, int(label)))
+        hashes = np.array([zlib.crc32(word.encode("utf-8", "replace")) for word in words] or [0], np.uint32)
+        least = [int((hashes * factor).min()) for factor in SKETCH_FACTORS]
+        different.setdefault((int(label), *least), (words, int(label)))
     examples = [different[key] for key in sorted(different, key=lambda key: zlib.crc32(repr(key).encode()))]
     labels = np.array([label for _, label in examples])
     if not 0 < labels.sum() < len(labels):

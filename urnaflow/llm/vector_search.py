@@ -92,7 +92,7 @@ def nearest_by_inner_product(candidates: DataFrame, queries: DataFrame, k: int =
         for id_, vector in zip(rows.column("id").to_pylist(), rows.column("vector").to_pylist(), strict=True):
             by_length.setdefault(len(vector), []).append((id_, vector))
         asked = {
-            length: (np.array([x[0] for x in part], np.int64), np.array([x[1] for x in part], np.int64).reshape(-1, length))
+            length: (np.array([x[0] for x in part], np.int64), np.array([x[1] for x in part], np.int64).reshape(len(part), length))
             for length, part in by_length.items()
         }
         part = candidates.select("id", "vector").mapInArrow(_searcher(asked, k), "query_id long, vec_id long, score long")
