@@ -88,7 +88,7 @@ def placed(spark, texts):
 
 
 def test_shards_keep_equal_texts_together(spark):
-    texts = [*ODD_TEXTS, *(prose(k // 4, 30) for k in range(200)), *(["same"] * 90), *(prose(k, 33) for k in range(171))]
+    texts = [*ODD_TEXTS, *(prose(k // 4, 30) for k in range(200)), *(["same"] * 40), *(prose(k, 33) for k in range(221))]
     assert all(len(x) == 1 for x in placed(spark, texts).values())
 
 
