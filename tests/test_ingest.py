@@ -42,3 +42,20 @@ def test_misnamed_folder_and_latest_delivery(spark):
     assert [(r.log_file_name, r.line_no, r.uf, r.turno) for r in raw] == [("2_RN/m1.csv", 0, "RN", "2")]
     rejects = ingest.ingest_rejects(frame(spark, rows)).collect()
     assert [(r.path, r.reason) for r in rejects] == [("scratch/m9.csv", "folder")]
+
+
+def test_an_empty_first_field_keeps_its_place_before_a_quote(spark):
+    from urnaflow import functions as fx
+
+    lines = spark.createDataFrame([('\tINFO\t1\tVOTA\t"a\tb"\tF0',), ('"x\ty"\tz',), ('a\t"b',)], "line string")
+    fields = [r[0] for r in lines.select(fx.split_fields(lines["line"])).collect()]
+    assert fields == [["", "INFO", "1", "VOTA", "a\tb", "F0"], ["x\ty", "z"], ["a", "b"]]
+
+
+def test_reports_do_not_shuffle_message_text(spark, tables_dir):
+    from urnaflow.plans import log_reports
+
+    for report in (log_reports.daily_log_volume_table, log_reports.ingest_rejects_table):
+        plan = report(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+        assert grouped and not any("line#" in line or "operation#" in line for line in grouped)

@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One tab-separated field: a field starting with '"' runs to the next '"' (or
-# the end of the line), tabs included; any other field runs to the next tab.
-_FIELD_TOKEN = r'(?:^|\t)("[^"]*"?|[^\t]*)'
+# the end of the line), tabs included; any other field runs to the next tab. Each
+# field follows a tab, so the line is read with one put before it.
+_FIELD_TOKEN = r'\t("[^"]*"?|[^\t]*)'
 _QUOTED_BODY = r'^"([^"]*)"?$'
 _LOG_TIME_WITH_OFFSET = "dd/MM/yyyy HH:mm:ss Z"
 _FOLDER = r"^(.*)/[^/]*$"
@@ -34,7 +35,7 @@ def split_fields(body: Column) -> Column:
     Lines without a quote take a plain split at tabs; only the rare line
     holding a '"' goes through the tokenizing regular expression.
     """
-    tokens = F.regexp_extract_all(body, F.lit(_FIELD_TOKEN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit("\t"), body), F.lit(_FIELD_TOKEN), 1)
     unquoted = F.transform(
         tokens,
         lambda t: F.when(t.startswith('"'), F.regexp_extract(t, _QUOTED_BODY, 1)).otherwise(t),

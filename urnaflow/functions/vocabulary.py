@@ -47,13 +47,11 @@ def is_wait(message: Column) -> Column:
     return message == profile.WAIT
 
 
-def phase_of(message: Column, other: str | None = "OTHER") -> Column:
-    """Phase of a vote message; the first matching phase wins."""
-    name, messages = profile.PHASES[0]
-    expr = F.when(message.isin(*messages), F.lit(name))
-    for name, messages in profile.PHASES[1:]:
-        expr = expr.when(message.isin(*messages), F.lit(name))
-    return expr.otherwise(F.lit(other)) if other is not None else expr
+def phase_of(message: Column) -> Column:
+    """Name of the phase that a vote message belongs to, 'OTHER' for any other text."""
+    named = {text: name for name, texts in profile.PHASES for text in texts}
+    lookup = F.create_map(*[F.lit(part) for pair in named.items() for part in pair])
+    return F.coalesce(F.try_element_at(lookup, message), F.lit("OTHER"))
 
 
 def is_attempt(message: Column) -> Column:

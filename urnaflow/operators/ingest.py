@@ -138,15 +138,20 @@ def usable_line(line: Column, path: Column) -> Column:
     return ~fx.is_blank_line(line) & fx.folder_is_valid(fx.folder_of(path))
 
 
-def raw_events(log_lines: DataFrame, keep: Column | None = None) -> DataFrame:
+def raw_events(
+    log_lines: DataFrame, keep: Column | None = None, columns: tuple[str, ...] = RAW_EVENT_COLUMNS
+) -> DataFrame:
     """Typed raw events of the latest deliveries, a line read twice counted
     once.
 
     ``keep`` is a condition on raw-event columns; it is applied before any
-    shuffle, so a job that needs few lines moves few.
+    shuffle, so a job that needs few lines moves few. Repeats are told by file,
+    line number and delivery, so only these and the ``columns`` asked for are
+    shuffled to remove them.
     """
     events = current_events(log_lines, keep=keep)
-    return events.select(*RAW_EVENT_COLUMNS, "file_modified_at").distinct().select(*RAW_EVENT_COLUMNS)
+    wanted = dict.fromkeys([*columns, "log_file_name", "line_no", "file_modified_at"])
+    return events.select(*wanted).distinct().select(*columns)
 
 
 def reject_reason(line: Column, path: Column) -> Column:
@@ -167,6 +172,7 @@ def reject_reason(line: Column, path: Column) -> Column:
 
 def ingest_rejects(log_lines: DataFrame) -> DataFrame:
     """(path, line_no, reason) of each rejected line of the latest deliveries."""
-    current = latest_deliveries(log_lines, ~fx.is_blank_line(F.col("line")))
-    reasons = current.select("path", "line_no", reject_reason(F.col("line"), F.col("path")).alias("reason"))
-    return reasons.where(F.col("reason").isNotNull())
+    reason = reject_reason(F.col("line"), F.col("path"))
+    lines = log_lines.where(~fx.is_blank_line(F.col("line")))
+    reasons = lines.select("path", "line_no", "file_modified_at", reason.alias("reason")).where("reason is not null")
+    return keep_latest(reasons, log_lines).select("path", "line_no", "reason")

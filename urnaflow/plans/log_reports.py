@@ -15,13 +15,15 @@ from urnaflow.operators import episodes, ingest
 from urnaflow.operators.scans import Running, scan_lines
 from urnaflow.plans import pipeline
 from urnaflow.plans.pipeline import RAW_EVENTS_CTE, VOTE_STATISTICS_CTE
-from urnaflow.sources.tables import read_log_lines
+from urnaflow.sources.tables import RAW_EVENT_COLUMNS, read_log_lines
 
 FILE = "log_file_name"
 
 
-def _raw(spark: SparkSession, tables_dir: str, keep: Column | None = None) -> DataFrame:
-    return ingest.raw_events(read_log_lines(spark, tables_dir), keep)
+def _raw(
+    spark: SparkSession, tables_dir: str, keep: Column | None = None, columns: tuple[str, ...] = RAW_EVENT_COLUMNS
+) -> DataFrame:
+    return ingest.raw_events(read_log_lines(spark, tables_dir), keep, columns)
 
 
 def _with_raw(sql: str, more: str = "") -> str:
@@ -105,18 +107,19 @@ FROM q"""
 def _current_line_facts(log_lines: DataFrame) -> DataFrame:
     """Each line of the latest deliveries with its reject reason and, when it
     becomes a raw event, its time and CAST flag."""
-    current = ingest.latest_deliveries(log_lines)
     line, path = F.col("line"), F.col("path")
     usable = ingest.usable_line(line, path)
     fields = fx.split_fields(fx.strip_carriage_return(line))
-    return current.select(
+    facts = log_lines.select(
         "path",
+        "line_no",
         "file_modified_at",
         fx.is_blank_line(line).alias("_blank"),
         F.when(~fx.is_blank_line(line), ingest.reject_reason(line, path)).alias("_reason"),
         F.when(usable, fx.parse_log_time(F.get(fields, 0))).alias("_time"),
         (usable & fx.is_cast(F.get(fields, 4))).alias("_cast"),
     )
+    return ingest.keep_latest(facts, log_lines)
 
 
 def file_inventory(log_lines: DataFrame) -> DataFrame:
@@ -186,7 +189,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log_lines = read_log_lines(spark, tables_dir)
     stages = [
         ("log_lines", log_lines),
-        ("raw_events", ingest.raw_events(log_lines)),
+        ("raw_events", ingest.raw_events(log_lines, columns=("line_no",))),
         ("vote_events", pipeline.vote_events_of(log_lines)),
         ("vote_statistics", pipeline.vote_statistics_of(log_lines)),
     ]
@@ -217,7 +220,7 @@ def line_hash_duplicates(raw: DataFrame) -> DataFrame:
 
 
 def line_hash_duplicates_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_hash_duplicates(_raw(spark, tables_dir))
+    return line_hash_duplicates(_raw(spark, tables_dir, columns=(FILE, "operation_id")))
 
 
 LINE_HASH_DUPLICATES_SQL = _with_raw("""
@@ -254,7 +257,7 @@ def daily_log_volume(raw: DataFrame) -> DataFrame:
 
 
 def daily_log_volume_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_log_volume(_raw(spark, tables_dir))
+    return daily_log_volume(_raw(spark, tables_dir, columns=("datetime", "operation_label_2")))
 
 
 DAILY_LOG_VOLUME_SQL = _with_raw(
@@ -279,7 +282,7 @@ def approx_distinct_machines_by_state(raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_machines_by_state_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_machines_by_state(_raw(spark, tables_dir))
+    return approx_distinct_machines_by_state(_raw(spark, tables_dir, columns=("uf", "some_id")))
 
 
 APPROX_DISTINCT_MACHINES_BY_STATE_SQL = _with_raw(
@@ -315,7 +318,7 @@ def clock_regressions(raw: DataFrame) -> DataFrame:
 
 
 def clock_regressions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clock_regressions(_raw(spark, tables_dir))
+    return clock_regressions(_raw(spark, tables_dir, columns=(FILE, "line_no", "datetime")))
 
 
 CLOCK_REGRESSIONS_SQL = _with_raw(
@@ -379,7 +382,7 @@ def cross_round_copies(raw: DataFrame) -> DataFrame:
 
 
 def cross_round_copies_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cross_round_copies(_raw(spark, tables_dir))
+    return cross_round_copies(_raw(spark, tables_dir, columns=("uf", "turno", FILE, "datetime", "operation", "operation_id")))
 
 
 CROSS_ROUND_COPIES_SQL = _with_raw(

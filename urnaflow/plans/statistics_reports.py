@@ -18,8 +18,6 @@ from urnaflow.sources.tables import STATISTICS_COLUMNS, STATISTICS_KEY, read_log
 
 STATE_ROUND = ("SG_UF", "NR_TURNO")
 SECTION = ("NR_TURNO", "SG_UF", "NR_ZONA", "NR_SECAO")
-# Buckets a large group is spread over before its final top-k step.
-TOP_K_SPREAD = 512
 
 
 def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,20 +200,10 @@ FROM idle_gaps WHERE gap IS NOT NULL GROUP BY NR_TURNO, SG_UF, NR_ZONA, NR_SECAO
 def top_per_group(df: DataFrame, group: tuple[str, ...], order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, with ``rank`` 1..k.
 
-    Large groups (a whole state) are first cut to ``k`` rows per hash bucket
-    of the row, then ranked again among at most ``k * TOP_K_SPREAD``
-    candidates, so no task sorts a whole group.
+    Spark cuts every task's rows to ``k`` per group before it shuffles them.
     """
-    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(TOP_K_SPREAD))
-    spread = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    candidates = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_r", F.row_number().over(spread))
-        .where(F.col("_r") <= k)
-        .drop("_r", "_bucket")
-    )
-    final = Window.partitionBy(*group).orderBy(*order)
-    return candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)
 
 
 def slowest_votes_top(stats: DataFrame, k: int = 10) -> DataFrame:
@@ -507,36 +495,42 @@ def section_profiles(stats: DataFrame) -> DataFrame:
     )
 
 
-def anomalous_sections(stats: DataFrame, threshold: float = 3.5, min_votes: int = 20) -> DataFrame:
-    """Sections with at least ``min_votes`` votes whose metrics lie more than
-    ``threshold`` robust z-scores from the sections of their state and round.
+def anomalous_sections(stats: DataFrame, threshold: float = 3.5, usual_votes: int = 20) -> DataFrame:
+    """Sections whose metrics lie more than ``threshold`` robust z-scores from
+    the sections of their state and round.
 
     The robust z-score is (x - median) / (1.4826 * MAD) within the state and
-    round (1.2533 * mean absolute deviation when the MAD is 0). Medians and MADs come from ``percentile_approx`` sketches, so the
-    peer statistics never gather a state's sections in one task; the peer
-    table has one row per state and round and is broadcast.
+    round (1.2533 * mean absolute deviation when the MAD is 0). Metrics of a
+    section with few votes scatter more, so its expected spread is widened by
+    sqrt(1 + usual_votes / votes); no section is left out. A missing state or
+    round is a group like any other. Medians and MADs come from
+    ``percentile_approx`` sketches, so the peer statistics never gather a
+    state's sections in one task.
     """
     workspace.shared_dir(stats.sparkSession)
     # One row per section, used three times: computed once and checkpointed
     # to the shared folder.
-    prof = section_profiles(stats).where(F.col("votes") >= min_votes).checkpoint()
-    peers = prof.groupBy("SG_UF", "NR_TURNO").agg(
-        *[F.percentile_approx(m, 0.5, 10_000).alias(f"_med_{m}") for m in SECTION_METRICS]
-    )
-    dev = prof.join(F.broadcast(peers), ["SG_UF", "NR_TURNO"], "left").select(
-        "*", *[F.abs(F.col(m) - F.col(f"_med_{m}")).alias(f"_dev_{m}") for m in SECTION_METRICS]
-    )
-    mads = dev.groupBy("SG_UF", "NR_TURNO").agg(
+    prof = section_profiles(stats).checkpoint()
+
+    def with_peers(rows: DataFrame, *columns: Column) -> DataFrame:
+        peers = rows.groupBy(F.col("SG_UF").alias("_uf"), F.col("NR_TURNO").alias("_turno")).agg(*columns)
+        same = F.col("SG_UF").eqNullSafe(F.col("_uf")) & F.col("NR_TURNO").eqNullSafe(F.col("_turno"))
+        return rows.join(peers, same, "left").drop("_uf", "_turno")
+
+    near = with_peers(prof, *[F.percentile_approx(m, 0.5, 10_000).alias(f"_med_{m}") for m in SECTION_METRICS])
+    dev = near.select("*", *[F.abs(F.col(m) - F.col(f"_med_{m}")).alias(f"_dev_{m}") for m in SECTION_METRICS])
+    scored = with_peers(
+        dev,
         *[F.percentile_approx(f"_dev_{m}", 0.5, 10_000).alias(f"_mad_{m}") for m in SECTION_METRICS],
         *[F.avg(f"_dev_{m}").alias(f"_meanad_{m}") for m in SECTION_METRICS],
     )
-    scored = dev.join(F.broadcast(mads), ["SG_UF", "NR_TURNO"], "left")
+    widened = F.sqrt(1 + usual_votes / F.col("votes"))
 
     def spread(m: str) -> Column:
         # Most peers equal give a zero MAD; then the mean absolute deviation
         # sets the scale instead.
         mad, mean_ad = F.col(f"_mad_{m}"), F.col(f"_meanad_{m}")
-        return F.when(mad > 0, 1.4826 * mad).when(mean_ad > 0, 1.2533 * mean_ad)
+        return F.when(mad > 0, 1.4826 * mad).when(mean_ad > 0, 1.2533 * mean_ad) * widened
 
     zs = {m: (F.col(m) - F.col(f"_med_{m}")) / spread(m) for m in SECTION_METRICS}
     flagged = F.array_compact(
