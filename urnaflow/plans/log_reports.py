@@ -265,6 +265,29 @@ DAILY_LOG_VOLUME_SQL = _with_raw(
 )
 
 
+def message_catalogue(raw: DataFrame) -> DataFrame:
+    """Kinds of message per application: texts that differ only in their
+    numbers are one kind, with how many lines and files have it and when."""
+    kinds = raw.withColumn("template", F.regexp_replace("operation", "[0-9]+", "#"))
+    per_file = kinds.groupBy("operation_label_2", "template", FILE).agg(
+        F.count("*").alias("lines"), F.min("datetime").alias("first_seen"), F.max("datetime").alias("last_seen")
+    )
+    return per_file.groupBy("operation_label_2", "template").agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("files"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+    )
+
+
+def message_catalogue_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_catalogue(_raw(spark, tables_dir, columns=("operation_label_2", "operation", FILE, "datetime")))
+
+
+MESSAGE_CATALOGUE_SQL = _with_raw("""
+SELECT operation_label_2, regexp_replace(operation, '[0-9]+', '#', 'g') AS template, count(*) AS lines,
+  count(DISTINCT log_file_name) AS files, min(datetime) AS first_seen, max(datetime) AS last_seen
+FROM raw_events GROUP BY ALL""")
+
+
 def approx_distinct_machines_by_state(raw: DataFrame) -> DataFrame:
     """Distinct machine ids per state folder.
 

@@ -20,7 +20,7 @@ from urnaflow import profile, workspace
 from urnaflow.operators import episodes, metrics
 from urnaflow.operators.sizing import broadcast_if_small
 from urnaflow.operators.ingest import current_events, raw_events, remove_repeats
-from urnaflow.sources import sinks
+from urnaflow.sources import sinks, text_logs
 from urnaflow.sources.tables import (
     RAW_EVENT_COLUMNS,
     RAW_EVENTS_SCHEMA,
@@ -29,6 +29,7 @@ from urnaflow.sources.tables import (
     VOTE_EVENTS_SCHEMA,
     VOTE_STATISTICS_SCHEMA,
     read_log_lines,
+    table_path,
 )
 
 RAW_PARTITIONS = ("turno", "uf")
@@ -173,6 +174,14 @@ def raw_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_events(spark, paths["raw_events"])
 
 
+def text_log_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events of plain-text log files, written per state-round folder and read back."""
+    files = spark.read.schema(text_logs.LOG_FILES_SCHEMA).parquet(table_path(tables_dir, "log_files"))
+    out = workspace.run_dir(spark, "text_logs")
+    convert_logs(text_logs.text_log_lines(files), out)
+    return read_raw_events(spark, out)
+
+
 def vote_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vote events, staged through raw events and read back."""
     paths = run_staged(spark, read_log_lines(spark, tables_dir), workspace.run_dir(spark, "vote_events"), "vote_events")

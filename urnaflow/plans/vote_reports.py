@@ -288,3 +288,23 @@ LIVE_TURNOUT_SQL = _with(f"""
 SELECT time_bucket(INTERVAL 15 MINUTE, datetime) AS window_start,
   time_bucket(INTERVAL 15 MINUTE, datetime) + INTERVAL 15 MINUTE AS window_end, uf, turno, count(*) AS votes
 FROM vote_events WHERE operation = '{profile.CAST}' AND datetime IS NOT NULL GROUP BY ALL""")
+
+
+def vote_sequences(votes: DataFrame) -> DataFrame:
+    """Every order of messages that votes went through, with its frequency,
+    whether it is a complete vote, and its mean duration."""
+    lines = F.sort_array(F.collect_list(F.struct("datetime", "line_no", "operation")))
+    seconds = fx.seconds_between(F.min("datetime"), F.max("datetime"))
+    per_vote = votes.groupBy("turno", "uf", "zona", "secao", "vote_local_id", "log_file_name").agg(
+        F.array_join(F.transform(lines, lambda x: x["operation"]), " > ").alias("sequence"),
+        ((F.count_if(fx.is_cast(F.col("operation"))) == 1) & fx.is_cast(F.element_at(lines, -1)["operation"])).alias("complete"),
+        seconds.alias("seconds"),
+    )
+    found = per_vote.groupBy("sequence", "complete").agg(F.count("*").alias("votes"), F.avg("seconds").alias("mean_seconds"))
+    everything = F.sum("votes").over(Window.partitionBy())
+    return found.select("sequence", "votes", (F.col("votes") / everything).alias("share"), "complete", "mean_seconds")
+
+
+def vote_sequences_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of all votes; machines delivered after both rounds count once."""
+    return vote_sequences(vote_events_of(read_log_lines(spark, tables_dir), drop_round1_copies=True))
