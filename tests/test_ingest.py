@@ -59,3 +59,19 @@ def test_reports_do_not_shuffle_message_text(spark, tables_dir):
         plan = report(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
         grouped = [line for line in plan.splitlines() if "Aggregate" in line]
         assert grouped and not any("line#" in line or "operation#" in line for line in grouped)
+
+
+def test_rerunning_an_emptied_folder_removes_only_its_rows(spark, tmp_path):
+    import datetime as dt
+
+    from urnaflow.plans import pipeline
+
+    line = "30/10/2022 08:00:00\tINFO\t00000001\tVOTA\tx\tF0"
+    schema = "path string, line_no long, line string, file_modified_at timestamp"
+    lines = spark.createDataFrame([(f"2_{state}/m.csv", 0, line, dt.datetime(2022, 11, 1)) for state in ("RN", "SP")], schema)
+    out = str(tmp_path / "raw")
+    pipeline.convert_logs(lines, out)
+    untouched = sorted((tmp_path / "raw" / "turno=2" / "uf=SP").iterdir())
+    pipeline.convert_logs(lines.where("path like '2_SP%'"), out, folder="2_RN")
+    assert [r.uf for r in pipeline.read_raw_events(spark, out).collect()] == ["SP"]
+    assert sorted((tmp_path / "raw" / "turno=2" / "uf=SP").iterdir()) == untouched

@@ -110,9 +110,8 @@ def convert_logs(log_lines: DataFrame, out: str, folder: str | None = None) -> N
         sinks.write_partitioned(raw_events(log_lines), out, RAW_PARTITIONS, ("log_file_name", "line_no"))
         return
     one = raw_events(log_lines.where(fx.folder_of(F.col("path")) == folder))
-    sinks.write_partitioned(
-        one, out, RAW_PARTITIONS, ("log_file_name", "line_no"), only_present_partitions=True
-    )
+    partition = dict(zip(RAW_PARTITIONS, folder.split("_"), strict=True))
+    sinks.replace_partition(one, out, partition, ("log_file_name", "line_no"))
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:

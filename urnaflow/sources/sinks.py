@@ -1,9 +1,8 @@
 """Parquet sinks.
 
-Partitioned tables are range-partitioned on their partition columns plus a
-fine key before writing: each task then writes a contiguous slice, so a
-partition folder gets few files, and a large partition value is still split
-over several tasks.
+Before a partitioned table is written, its rows are rebalanced on the partition
+columns: a partition folder gets few files, and adaptive execution splits a large
+partition value over several tasks and joins small ones.
 """
 
 from __future__ import annotations
@@ -18,21 +17,15 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    order_by: Sequence[str] = (),
-    only_present_partitions: bool = False,
-) -> None:
-    """Write ``df`` partitioned by ``partition_by``.
-
-    ``only_present_partitions=False`` replaces the whole table;
-    ``True`` replaces only the partition folders ``df`` has rows for and
-    leaves the others untouched.
-    """
-    keys = [*partition_by, *order_by]
-    writer = df.repartitionByRange(*keys).write.mode("overwrite").partitionBy(*partition_by)
-    if only_present_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str] = ()) -> None:
+    """Replace the table at ``path`` by ``df``, partitioned by ``partition_by`` and
+    sorted by ``order_by`` in each file."""
+    rows = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order_by)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
+def replace_partition(df: DataFrame, path: str, values: dict[str, str], order_by: Sequence[str] = ()) -> None:
+    """Replace one partition of the table at ``path``, also by no rows at all;
+    the files of all others stay."""
+    folder = "/".join(f"{column}={value}" for column, value in values.items())
+    overwrite_parquet(df.drop(*values).hint("rebalance").sortWithinPartitions(*order_by), f"{path}/{folder}")
