@@ -10,7 +10,9 @@ from urnaflow import functions as fx
 from urnaflow import profile
 from urnaflow.plans import vote_reports
 from urnaflow.plans.pipeline import VOTE_EVENTS_CTE, VOTE_STATISTICS_CTE, vote_events_of, vote_statistics_of
-from urnaflow.sources.tables import read_log_lines, read_section_results
+from urnaflow.sources.sinks import overwrite_parquet
+from urnaflow.sources.tables import SECTION_RESULTS_SCHEMA, read_log_lines, read_section_results
+from urnaflow.workspace import run_dir
 
 SECTION = ("turno", "uf", "zona", "secao")
 RESULT_COLUMNS = (
@@ -39,11 +41,45 @@ def latest_results(results: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in RESULT_COLUMNS])
 
 
-def upsert_results(table: DataFrame | None, feed: DataFrame) -> DataFrame:
-    """The results table after merging a new batch of the feed: the current
-    row of each section over old and new rows together."""
-    merged = feed if table is None else table.select(*RESULT_COLUMNS).unionByName(feed.select(*RESULT_COLUMNS))
-    return latest_results(merged)
+def publication_day(published_at: str = "published_at") -> F.Column:
+    """The UTC calendar day of a time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(published_at) / 86400).cast("int"))
+
+
+def merge_results(spark: SparkSession, path: str, batch: DataFrame, day: str, previous: str | None) -> None:
+    """Merge a day's batch of the feed into the results table at ``path``.
+
+    The table keeps its state after each batch in a partition ``batch_date``. A
+    batch is merged with the state after the ``previous`` one, so merging it again
+    replaces its own partition by the same rows.
+    """
+    feed = batch.select(*RESULT_COLUMNS)
+    if previous is not None:
+        feed = feed.unionByName(read_results(spark, path).where(F.col("batch_date") == previous).drop("batch_date"))
+    overwrite_parquet(latest_results(feed), f"{path}/batch_date={day}")
+
+
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """The results table after each batch, told apart by ``batch_date``."""
+    table = spark.read.schema(f"{SECTION_RESULTS_SCHEMA}, batch_date date").parquet(path)
+    return table.select("batch_date", *RESULT_COLUMNS)
+
+
+def merge_results_by_day(spark: SparkSession, feed: DataFrame, path: str) -> list[str]:
+    """Merge the feed day by day; return the days, of which a feed has few. Rows
+    without a time of publication belong to no batch."""
+    dated = feed.withColumn("_day", publication_day()).where(F.col("_day").isNotNull())
+    days = [str(row[0]) for row in dated.select("_day").distinct().orderBy("_day").collect()]
+    for previous, day in zip([None, *days], days, strict=False):
+        merge_results(spark, path, dated.where(F.col("_day") == day), day, previous)
+    return days
+
+
+def section_results_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results table after each day's batch of the feed."""
+    path = run_dir(spark, "section_results")
+    merge_results_by_day(spark, read_section_results(spark, tables_dir), path)
+    return read_results(spark, path)
 
 
 def section_results_latest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +99,12 @@ results_latest AS (
 
 SECTION_RESULTS_LATEST_SQL = "WITH " + _LATEST_CTE + "\nSELECT * FROM results_latest"
 
+SECTION_RESULTS_UPSERT_SQL = "WITH " + _LATEST_CTE + """
+SELECT DISTINCT ON (batch_date, turno, uf, zona, secao) batch_date, padded.*
+FROM (SELECT DISTINCT published_at::DATE AS batch_date FROM section_results)
+JOIN padded ON published_at::DATE <= batch_date
+ORDER BY batch_date, turno, uf, zona, secao, published_at DESC, result_id DESC"""
+
 
 def turnout_by_state(latest: DataFrame) -> DataFrame:
     counted = F.col("comparecimento").isNotNull()

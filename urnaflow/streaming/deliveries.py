@@ -2,32 +2,33 @@
 
 Deliveries land as Parquet files of log-line rows (path, line_no, line,
 file_modified_at); a path's rows with one delivery time arrive together.
-Each micro-batch is applied with ``foreachBatch``:
-
-* raw events and rejects of the batch's files replace those files' earlier
-  rows (one partition folder per file, replaced by dynamic partition
-  overwrite, with a tombstone row so a file that lost all its rows is
-  replaced too);
-* vote events are kept the same way, and the statistics and live turnout of
-  the zones and days the batch touched (before and after) are recomputed
-  from all current files and replace their partitions.
-
-Overwriting partitions is idempotent, and Spark's checkpoint records which
-files each batch consumed, so a restart neither loses nor doubles lines.
-Derived tables are read through ``live_rows``, which drops tombstones.
+
+Nothing stored is ever changed. Each micro-batch writes what it derives to
+folders of its own, ``epoch=N``, and lists its deliveries in one more such folder
+last. A file's current rows are those of the epoch that holds its latest delivery,
+so a delivery listed late replaces nothing newer. A batch that died halfway is run
+again by Spark under the same number and replaces only its own folders.
+
+Vote statistics pool the files of a section. A batch computes anew the sections
+in which its files vote or ever voted, and a section's current rows are those of
+the last epoch that computed it. Turnout needs no such step: windows are counted
+per file, and the counts of current files are added when the table is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from urnaflow import functions as fx
 from urnaflow.operators import ingest, metrics
 from urnaflow.operators.sizing import broadcast_if_small
 from urnaflow.plans.pipeline import vote_events_of
+from urnaflow.sources.sinks import overwrite_parquet
 from urnaflow.sources.tables import (
     LOG_LINES_SCHEMA,
     RAW_EVENT_COLUMNS,
@@ -39,78 +40,126 @@ from urnaflow.sources.tables import (
 )
 
 FILE = "log_file_name"
-LIVE = "_live"
+SECTION = ("NR_TURNO", "SG_UF", "NR_ZONA", "NR_SECAO")
+SECTION_SCHEMA = "NR_TURNO tinyint, SG_UF string, NR_ZONA string, NR_SECAO string"
 TURNOUT_WINDOW = "15 minutes"
-ZONE = ("NR_TURNO", "SG_UF", "NR_ZONA")
-TURNOUT_PARTITIONS = ("uf", "turno", "day")
+TURNOUT_COLUMNS = ("window_start", "window_end", "uf", "turno", "votes")
+TURNOUT_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, uf string, turno string, votes bigint"
+
+#: Folders over which an epoch's votes are spread by zone; a batch reads only those of its zones.
+ZONE_BUCKETS = 256
+
+#: What a stream can keep current.
+RAW_EVENTS, STATISTICS, TURNOUT = "raw_events", "vote_statistics", "live_turnout"
+OUTPUTS = (RAW_EVENTS, STATISTICS, TURNOUT)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Folders of the tables a delivery stream maintains under ``root``."""
+    """Tables that a delivery stream keeps under ``root``, beside its checkpoint.
+
+    The two belong together: a stream without its checkpoint would number its
+    batches from zero again.
+    """
 
     root: str
 
     @property
-    def raw_events(self) -> str:
-        return f"{self.root}/raw_events"
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/ingest_rejects"
+    def write(self, name: str, epoch: int, rows: DataFrame) -> None:
+        """Write one epoch's rows of a table; a second try replaces the first."""
+        overwrite_parquet(rows, f"{self.root}/{name}/epoch={epoch}")
 
-    @property
-    def vote_events(self) -> str:
-        return f"{self.root}/vote_events"
+    def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        """Rows of all epochs, current or not, with their ``epoch``."""
+        return spark.read.schema(f"{schema}, epoch bigint").parquet(f"{self.root}/{name}")
 
-    @property
-    def statistics(self) -> str:
-        return f"{self.root}/vote_statistics"
 
-    @property
-    def turnout(self) -> str:
-        return f"{self.root}/live_turnout"
+def _matching(rows: DataFrame, keys: DataFrame, on: Collection[str]) -> DataFrame:
+    """``rows`` whose ``on`` columns equal those of a row of ``keys``, NULL being a value."""
+    small = broadcast_if_small(keys.select(*[F.col(c).alias(f"_key_{c}") for c in on]))
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in on]
+    return rows.join(small, same, "left_semi")
 
-    def work(self, epoch: int) -> str:
-        return f"{self.root}/_batches/{epoch}"
 
+def _current_files(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each file with the epoch of its latest delivery; of equal times, the later epoch."""
+    listed = tables.read(spark, "deliveries", f"{FILE} string, file_modified_at timestamp")
+    return listed.groupBy(FILE).agg(F.max(F.struct("file_modified_at", "epoch"))["epoch"].alias("epoch"))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
+def _current(spark: SparkSession, tables: Tables, name: str, schema: str) -> DataFrame:
+    return _matching(tables.read(spark, name, schema), _current_files(spark, tables), (FILE, "epoch"))
 
-def _replace_partitions(df: DataFrame, path: str, keys: tuple[str, ...]) -> None:
-    (
-        df.repartition(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
 
+def _section_of_vote() -> list[Column]:
+    """The section of a vote event, as the statistics publish it."""
+    sources = (F.col("turno").try_cast("tinyint"), F.col("uf"), F.col("zona"), F.col("secao"))
+    return [source.alias(name) for source, name in zip(sources, SECTION, strict=True)]
 
-def _with_tombstones(rows: DataFrame, keys: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """``rows`` marked live, plus one non-live row per key (so every key's
-    partition is rewritten even when it has no live rows)."""
-    live = rows.select(*columns).withColumn(LIVE, F.lit(True))
-    fill = [F.col(c) if c in keys.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns]
-    dead = keys.select(*fill).withColumn(LIVE, F.lit(False))
-    return live.unionByName(dead)
 
+def _zone_bucket() -> Column:
+    return F.pmod(F.hash("SG_UF", "NR_ZONA"), F.lit(ZONE_BUCKETS)).alias("zone_bucket")
 
-def live_rows(spark: SparkSession, path: str, schema: str, columns: tuple[str, ...]) -> DataFrame:
-    """The current rows of a stream-maintained table."""
-    return (
-        spark.read.schema(schema + f", {LIVE} boolean")
-        .parquet(path)
-        .where(F.col(LIVE))
-        .select(*columns)
+
+def _cast_votes_by_file(votes: DataFrame) -> DataFrame:
+    """Recorded votes of each file per 15-minute window of machine time."""
+    recorded = votes.where(fx.is_cast(F.col("operation")) & F.col("datetime").isNotNull())
+    counts = recorded.groupBy(FILE, F.window("datetime", TURNOUT_WINDOW).alias("w"), "uf", "turno").agg(
+        F.count("*").alias("votes")
+    )
+    return counts.select(
+        FILE, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uf", "turno", "votes"
     )
 
 
+def _write_votes(votes: DataFrame, tables: Tables, epoch: int) -> DataFrame:
+    """Store an epoch's vote events by zone and the sections of each file; return the stored votes."""
+    spark = votes.sparkSession
+    placed = votes.select(*VOTE_EVENT_COLUMNS, *_section_of_vote()).select("*", _zone_bucket()).drop(*SECTION)
+    folder = f"{tables.root}/vote_events/epoch={epoch}"
+    placed.hint("rebalance", "zone_bucket").write.mode("overwrite").partitionBy("zone_bucket").parquet(folder)
+    stored = spark.read.schema(VOTE_EVENTS_SCHEMA).parquet(folder)
+    tables.write("file_sections", epoch, stored.select(FILE, *_section_of_vote()).distinct())
+    return stored
+
+
+def _recompute_sections(spark: SparkSession, tables: Tables, epoch: int) -> None:
+    """Statistics of the sections in which the epoch's files vote or ever voted."""
+    listed = tables.read(spark, "deliveries", f"{FILE} string")
+    file_sections = tables.read(spark, "file_sections", f"{FILE} string, {SECTION_SCHEMA}")
+    touched = _matching(file_sections, listed.where(F.col("epoch") == epoch), (FILE,)).select(*SECTION).distinct()
+    buckets = [row.zone_bucket for row in touched.select(_zone_bucket()).distinct().collect()]
+    votes = _current(spark, tables, "vote_events", f"{VOTE_EVENTS_SCHEMA}, zone_bucket int")
+    in_zones = votes.where(F.col("zone_bucket").isin(buckets)).select(*VOTE_EVENT_COLUMNS, *_section_of_vote())
+    pooled = _matching(in_zones, touched, SECTION).select(*VOTE_EVENT_COLUMNS)
+    tables.write(STATISTICS, epoch, metrics.vote_statistics(pooled))
+    tables.write("computed_sections", epoch, touched)
+
+
+def apply_batch(batch: DataFrame, epoch: int, tables: Tables, outputs: Collection[str] = OUTPUTS) -> None:
+    """Bring the tables named by ``outputs`` up to date with a batch of deliveries.
+
+    Applying a batch again under the same number, also after a try that stopped
+    anywhere, leaves the tables as one full run does.
+    """
+    spark = batch.sparkSession
+    if RAW_EVENTS in outputs:
+        tables.write(RAW_EVENTS, epoch, ingest.raw_events(batch))
+        tables.write("ingest_rejects", epoch, ingest.ingest_rejects(batch).withColumnRenamed("path", FILE))
+    if STATISTICS in outputs or TURNOUT in outputs:
+        votes = vote_events_of(batch)
+        if STATISTICS in outputs:
+            votes = _write_votes(votes, tables, epoch)
+        if TURNOUT in outputs:
+            tables.write(TURNOUT, epoch, _cast_votes_by_file(votes))
+    tables.write("deliveries", epoch, ingest.latest_delivery_keys(batch).withColumnRenamed("path", FILE))
+    if STATISTICS in outputs:
+        _recompute_sections(spark, tables, epoch)
+
+
 def read_delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving deliveries, oldest file first, with the declared schema."""
     reader = spark.readStream.schema(LOG_LINES_SCHEMA).option("latestFirst", "false")
@@ -119,125 +168,49 @@ def read_delivery_stream(spark: SparkSession, landing: str, files_per_batch: int
     return reader.parquet(landing)
 
 
-def _batch_files(batch: DataFrame) -> DataFrame:
-    latest = ingest.latest_delivery_keys(batch)
-    return latest.select(F.col("path").alias(FILE))
-
-
-def apply_ingest(batch: DataFrame, tables: Tables) -> None:
-    """Replace the raw events and rejects of the batch's files."""
-    files = _batch_files(batch)
-    raw = ingest.raw_events(batch)
-    _replace_partitions(_with_tombstones(raw, files, RAW_EVENT_COLUMNS), tables.raw_events, (FILE,))
-    rejects = ingest.ingest_rejects(batch)
-    reject_files = files.select(F.col(FILE).alias("path"))
-    _replace_partitions(
-        _with_tombstones(rejects, reject_files, ("path", "line_no", "reason")), tables.rejects, ("path",)
-    )
-
-
-def _zone_keys(votes: DataFrame) -> DataFrame:
-    return votes.select(
-        F.col("turno").try_cast("tinyint").alias("NR_TURNO"), F.col("uf").alias("SG_UF"), F.col("zona").alias("NR_ZONA")
-    ).distinct()
-
-
-def _turnout_keys(votes: DataFrame) -> DataFrame:
-    casts = votes.where((F.col("operation") == "O voto do eleitor foi computado") & F.col("datetime").isNotNull())
-    return casts.select("uf", "turno", F.to_date("datetime").alias("day")).distinct()
-
-
-def live_turnout(votes: DataFrame) -> DataFrame:
-    """CAST lines per state, round and 15-minute window of machine time."""
-    casts = votes.where((F.col("operation") == "O voto do eleitor foi computado") & F.col("datetime").isNotNull())
-    counted = casts.groupBy(F.window("datetime", TURNOUT_WINDOW).alias("w"), "uf", "turno").agg(
-        F.count("*").alias("votes")
-    )
-    return counted.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uf", "turno", "votes"
-    )
-
-
-def _semi(df: DataFrame, keys: DataFrame, on: tuple[str, ...]) -> DataFrame:
-    small = broadcast_if_small(keys)
-    cond = [df[c].eqNullSafe(small[c]) for c in on]
-    return df.join(small, cond, "left_semi")
-
-
-def apply_votes(batch: DataFrame, tables: Tables, epoch: int) -> None:
-    """Replace the batch files' vote events; recompute touched zones and days."""
-    spark = batch.sparkSession
-    files = _batch_files(batch)
-    new_votes = vote_events_of(batch)
-    ve_schema = VOTE_EVENTS_SCHEMA
-    work = tables.work(epoch)
-    if _exists(spark, tables.vote_events):
-        old = _semi(live_rows(spark, tables.vote_events, ve_schema, VOTE_EVENT_COLUMNS), files, (FILE,))
-        old.select(*VOTE_EVENT_COLUMNS).write.mode("overwrite").parquet(f"{work}/old_votes")
-        old_votes = spark.read.schema(ve_schema).parquet(f"{work}/old_votes")
-    else:
-        old_votes = None
-    _replace_partitions(_with_tombstones(new_votes, files, VOTE_EVENT_COLUMNS), tables.vote_events, (FILE,))
-
-    current = live_rows(spark, tables.vote_events, ve_schema, VOTE_EVENT_COLUMNS)
-    fresh = spark.read.schema(ve_schema + f", {LIVE} boolean").parquet(tables.vote_events)
-    fresh = _semi(fresh.where(F.col(LIVE)), files, (FILE,)).select(*VOTE_EVENT_COLUMNS)
-
-    zones = _zone_keys(fresh)
-    days = _turnout_keys(fresh)
-    if old_votes is not None:
-        zones = zones.unionByName(_zone_keys(old_votes)).distinct()
-        days = days.unionByName(_turnout_keys(old_votes)).distinct()
-    zones.write.mode("overwrite").parquet(f"{work}/zones")
-    days.write.mode("overwrite").parquet(f"{work}/days")
-    zones = spark.read.parquet(f"{work}/zones")
-    days = spark.read.parquet(f"{work}/days")
-
-    in_zones = current.withColumn("_nr", F.col("turno").try_cast("tinyint"))
-    cond_cols = in_zones.select("*", F.col("_nr").alias("NR_TURNO"), F.col("uf").alias("SG_UF"), F.col("zona").alias("NR_ZONA"))
-    affected_votes = _semi(cond_cols, zones, ZONE).select(*VOTE_EVENT_COLUMNS)
-    stats = metrics.vote_statistics(affected_votes)
-    _replace_partitions(_with_tombstones(stats, zones, STATISTICS_COLUMNS), tables.statistics, ZONE)
-
-    day_votes = _semi(current.withColumn("day", F.to_date("datetime")), days, TURNOUT_PARTITIONS).drop("day")
-    turnout = live_turnout(day_votes).withColumn("day", F.to_date("window_start"))
-    turnout_cols = ("window_start", "window_end", "uf", "turno", "votes", "day")
-    _replace_partitions(_with_tombstones(turnout, days, turnout_cols), tables.turnout, TURNOUT_PARTITIONS)
-
-
 def start(
     spark: SparkSession,
     landing: str,
     tables: Tables,
-    checkpoint: str,
-    votes: bool = True,
+    outputs: Collection[str] = OUTPUTS,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start the delivery stream: ingest, and (``votes=True``) keep vote
-    statistics and live turnout current."""
+    """Start or resume the stream that keeps ``outputs`` current; a resumed stream
+    must name the outputs that it began with."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        apply_ingest(batch, tables)
-        if votes:
-            apply_votes(batch, tables, epoch)
+        apply_batch(batch, epoch, tables, outputs)
 
     return (
         read_delivery_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", tables.checkpoint)
         .start()
     )
 
 
-def statistics_table(spark: SparkSession, tables: Tables) -> DataFrame:
-    return live_rows(spark, tables.statistics, VOTE_STATISTICS_SCHEMA, STATISTICS_COLUMNS)
+def raw_events_table(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Raw events of each file's latest delivery."""
+    return _current(spark, tables, RAW_EVENTS, RAW_EVENTS_SCHEMA).select(*RAW_EVENT_COLUMNS)
 
 
-def raw_events_table(spark: SparkSession, tables: Tables) -> DataFrame:
-    return live_rows(spark, tables.raw_events, RAW_EVENTS_SCHEMA, RAW_EVENT_COLUMNS)
+def rejects_table(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Rejected lines of each file's latest delivery."""
+    rejects = _current(spark, tables, "ingest_rejects", f"{FILE} string, line_no bigint, reason string")
+    return rejects.select(F.col(FILE).alias("path"), "line_no", "reason")
 
 
-def turnout_table(spark: SparkSession, tables: Tables) -> DataFrame:
-    schema = "window_start timestamp_ntz, window_end timestamp_ntz, uf string, turno string, votes bigint, day date"
-    return live_rows(spark, tables.turnout, schema, ("window_start", "window_end", "uf", "turno", "votes"))
+def statistics_table(spark: SparkSession, tables: Tables) -> DataFrame:
+    """One row per vote of all current files."""
+    computed = tables.read(spark, "computed_sections", SECTION_SCHEMA)
+    latest = computed.groupBy(*SECTION).agg(F.max("epoch").alias("epoch"))
+    rows = tables.read(spark, STATISTICS, VOTE_STATISTICS_SCHEMA)
+    return _matching(rows, latest, (*SECTION, "epoch")).select(*STATISTICS_COLUMNS)
+
 
+def turnout_table(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Recorded votes per state, round and 15-minute window."""
+    counts = _current(spark, tables, TURNOUT, f"{FILE} string, {TURNOUT_SCHEMA}")
+    return counts.groupBy("window_start", "window_end", "uf", "turno").agg(F.sum("votes").alias("votes")).select(
+        *TURNOUT_COLUMNS
+    )
