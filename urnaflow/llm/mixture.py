@@ -165,11 +165,11 @@ def mix_sources(
 
 def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """`docs` as the mix takes them: each row as often as it has copies."""
-    taken = mix_sources(docs, id_col=id_col, **options).groupBy(id_col).agg(F.max("copies").alias("_copies"))
-    several = F.explode(F.expr("array_repeat(0, cast(_copies as int))"))
-    return docs.join(taken.where("_copies > 0"), docs[id_col].eqNullSafe(taken[id_col])).select(
-        *[docs[c] for c in docs.columns], several.alias("_copy")
-    ).drop("_copy")
+    mixed = mix_sources(docs, id_col=id_col, **options)
+    taken = mixed.groupBy(F.col(id_col).alias("of")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    whole = docs.select(docs[id_col].alias("id"), F.struct(*docs.columns).alias("doc"))
+    copies = whole.join(taken, F.col("id").eqNullSafe(F.col("of"))).select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return copies.select("doc.*")
 
 
 def source_mixture(spark, tables: str) -> DataFrame:

@@ -71,7 +71,7 @@ def find_patterns(text: str) -> list[list[tuple[int, int]]]:
     for chain in DOTTED_NUMBERS.finditer(text):
         numbers = [number.span() for number in NUMBER.finditer(text, *chain.span())]
         for at in range(0, len(numbers) - 3, 4):
-            if all(b - a < 20 and int(text[a:b]) <= 255 for a, b in numbers[at : at + 4]):
+            if all(int("0" + text[a:b].lstrip("0")[:4]) <= 255 for a, b in numbers[at : at + 4]):
                 addresses.append((numbers[at][0], numbers[at + 3][1]))
     cards = []
     for run in SPACED_DIGITS.finditer(text):
@@ -88,11 +88,13 @@ def secret_candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int
     The number's base-3 digits are the votes of shape, gazetteer and signs (0 no,
     1 abstains, 2 yes), a class of length and a class of the share of digits.
     """
-    found = []
+    found, covered = [], bytearray(len(text))
+    for first, end in taken:
+        covered[first:end] = b"\1" * (end - first)
     for run in LONG_RUN.finditer(text):
         digits = sum(map(run[0].count, "0123456789"))
         first, end = run.span()
-        if not 0 < digits < end - first or any(a < end and first < b for a, b in taken):
+        if not 0 < digits < end - first or covered.find(1, first, end) >= 0:
             continue
         letters = set(run[0]) - set("0123456789")
         before = text[max(0, first - CONTEXT) : first]

@@ -104,14 +104,15 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
 
 
 def with_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with the columns `shard` and `slot`."""
-    placed = assign_shards(docs, shards, id_col, text_col).select(F.col(id_col).alias("_id"), "copy", "shard", "slot")
-    docs = docs.drop("shard", "slot", "_copy")
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    counted = docs.withColumn("_copy", F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text))) - 1)
-    return counted.join(placed, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("copy"))).select(
-        *docs.columns, "shard", "slot"
+    """`docs` with the columns `shard` and `slot`, in place of any columns so named."""
+    placed = assign_shards(docs, shards, id_col, text_col).select(F.col(id_col).alias("of"), F.col("copy").alias("nth"), "shard", "slot")
+    text_hash = F.xxhash64(F.coalesce(docs[text_col].cast("string"), F.lit("")))
+    whole = docs.select(
+        docs[id_col].alias("id"), text_hash.alias("text_hash"), F.struct(*docs.drop("shard", "slot").columns).alias("doc")
     )
+    counted = whole.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("text_hash")) - 1)
+    same_row = F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("nth"))
+    return counted.join(placed, same_row).select("doc.*", "shard", "slot")
 
 
 def document_shards(spark, tables: str) -> DataFrame:
