@@ -4,7 +4,7 @@ from oracle import assert_same, data_dir
 
 from urnaflow.operators import ingest
 from urnaflow.plans import log_reports, vote_reports
-from urnaflow.sources.text_logs import text_log_lines
+from urnaflow.sources.text_logs import read_log_files, text_log_lines
 
 
 def test_lines_of_latin1_files(spark):
@@ -39,3 +39,11 @@ def test_vote_sequences_cover_every_vote_once(spark, tables_dir):
     rows = vote_reports.vote_sequences_table(spark, tables_dir).collect()
     assert abs(sum(r.share for r in rows) - 1) < 1e-9 and len({r.sequence for r in rows}) == len(rows)
     assert any(r.complete for r in rows) and all(r.sequence.endswith("computado") for r in rows if r.complete)
+
+
+def test_files_are_read_exactly_one_folder_deep(spark, tmp_path):
+    for name in ("2_RN/m.csv", "2_RN/old/x.csv", "top.csv", "2_RN/_part.csv"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"one\ntwo")
+    lines = text_log_lines(read_log_files(spark, str(tmp_path))).collect()
+    assert sorted((r.path, r.line) for r in lines) == [("2_RN/m.csv", "one"), ("2_RN/m.csv", "two")]

@@ -62,22 +62,40 @@ def vote_events_of(
     return episodes.number_votes(remove_repeats(prepared, flags=(episodes.KIND,)), ties)
 
 
-def without_round1_copies(parsed: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """Parsed lines minus round-1 files whose machine also has a round-2 file.
+def round2_machines(log_lines: DataFrame) -> DataFrame:
+    """(uf, machine) of the log files in round-2 folders that have raw events.
 
-    The round-2 machines are one row per file, broadcast when their checked
-    size allows; the anti-join touches round-1 lines only.
+    One aggregate over the paths: a file has raw events when its latest
+    delivery holds a line that isn't blank.
     """
-    machine = fx.base_name(F.col("log_file_name"))
-    round2 = (
-        raw_events(log_lines, keep=F.col("turno") == "2")
-        .select("uf", machine.alias("_machine"))
-        .distinct()
-        .withColumn("_in_round2", F.lit(True))
+    folder, delivered = fx.folder_of(F.col("path")), F.col("file_modified_at")
+    in_round2 = fx.folder_is_valid(folder) & (fx.folder_part(folder, 1) == "2")
+    files = log_lines.where(in_round2).groupBy("path").agg(
+        F.max(delivered).alias("latest"),
+        F.max(F.when(~fx.is_blank_line(F.col("line")), delivered)).alias("latest_with_text"),
     )
-    keyed = parsed.withColumn("_machine", machine).join(broadcast_if_small(round2), ["uf", "_machine"], "left")
-    copy = F.coalesce(F.col("turno") == "1", F.lit(False)) & F.col("_in_round2").isNotNull()
-    return keyed.where(~copy).drop("_machine", "_in_round2")
+    machine = fx.base_name(F.col("path")).alias("machine")
+    return files.where("latest = latest_with_text").select(fx.folder_part(folder, 2).alias("uf"), machine).distinct()
+
+
+def with_copy_flag(rows: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """``rows`` (with ``log_file_name``) and ``is_copy``: the file is in a round-1
+    folder, and the same machine's file in the state's round-2 folder covers both
+    rounds.
+
+    The machines are one row per file, broadcast when their checked size allows.
+    """
+    folder = fx.folder_of(F.col("log_file_name"))
+    machines = round2_machines(log_lines).select(F.struct("uf", "machine").alias("_again"))
+    this = F.struct(fx.folder_part(folder, 2).alias("uf"), fx.base_name(F.col("log_file_name")).alias("machine"))
+    flagged = rows.join(broadcast_if_small(machines), this == F.col("_again"), "left")
+    is_copy = (fx.folder_part(folder, 1) == "1") & F.col("_again").isNotNull()
+    return flagged.withColumn("is_copy", is_copy).drop("_again")
+
+
+def without_round1_copies(parsed: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Parsed lines minus round-1 files whose machine also has a round-2 file."""
+    return with_copy_flag(parsed, log_lines).where("NOT is_copy").drop("is_copy")
 
 
 def vote_statistics_of(

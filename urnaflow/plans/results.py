@@ -3,13 +3,19 @@ reconciliation with the votes found in the logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urnaflow import functions as fx
 from urnaflow import profile
 from urnaflow.plans import vote_reports
-from urnaflow.plans.pipeline import VOTE_EVENTS_CTE, VOTE_STATISTICS_CTE, vote_events_of, vote_statistics_of
+from urnaflow.plans.pipeline import (
+    VOTE_EVENTS_CTE,
+    VOTE_STATISTICS_CTE,
+    vote_events_of,
+    vote_statistics_of,
+    with_copy_flag,
+)
 from urnaflow.sources.sinks import overwrite_parquet
 from urnaflow.sources.tables import SECTION_RESULTS_SCHEMA, read_log_lines, read_section_results
 from urnaflow.workspace import run_dir
@@ -184,6 +190,78 @@ def reconcile_sections_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_sections(votes, section_results_latest_table(spark, tables_dir))
 
 
+def missed_votes_breakdown(votes: DataFrame, log_lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """Why official counts and the votes found in the logs differ, per state and
+    round.
+
+    Found votes that can't count for a section are ``copied`` (the machine was
+    delivered again after round 2), ``unplaced`` (round, zone or section unknown)
+    or ``uncounted`` (the section has no official count). The rest of the gap is
+    official votes of sections without a log (``no_log``), and votes that the
+    logs of the other sections lack (``too_few``) or have beyond the official
+    count (``too_many``).
+    """
+    casts = votes.where(fx.is_cast(F.col("operation"))).groupBy(*SECTION, "log_file_name").agg(F.count("*").alias("n"))
+    found = with_copy_flag(casts, log_lines).select(
+        *SECTION, F.lit(None).cast("bigint").alias("official"),
+        F.when(F.col("is_copy"), F.col("n")).otherwise(0).alias("copied"),
+        F.when(F.col("is_copy"), 0).otherwise(F.col("n")).alias("own"),
+    )
+    counted = latest.where(F.col("comparecimento").isNotNull()).select(
+        *SECTION, F.col("comparecimento").cast("bigint").alias("official"), F.lit(0).alias("copied"), F.lit(0).alias("own")
+    )
+    sections = found.unionByName(counted).groupBy(*SECTION).agg(*[F.sum(c).alias(c) for c in ("official", "copied", "own")])
+    is_placed = F.col("turno").isNotNull() & F.col("zona").isNotNull() & (F.coalesce("secao", F.lit("")) != "")
+    official, own = F.col("official"), F.col("own")
+    matched = is_placed & official.isNotNull() & (own > 0)
+
+    def total(of: Column, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(of if where is None else F.when(where, of)), F.lit(0)).cast("bigint")
+
+    return sections.groupBy("uf", "turno").agg(
+        total(official).alias("official_votes"),
+        total(F.col("copied") + own).alias("found_votes"),
+        total(official, ~matched).alias("no_log"),
+        total(official - own, matched & (official > own)).alias("too_few"),
+        total(own - official, matched & (own > official)).alias("too_many"),
+        total(F.col("copied")).alias("copied"),
+        total(own, ~is_placed).alias("unplaced"),
+        total(own, is_placed & official.isNull()).alias("uncounted"),
+    )
+
+
+def missed_votes_breakdown_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log_lines = read_log_lines(spark, tables_dir)
+    return missed_votes_breakdown(vote_events_of(log_lines), log_lines, section_results_latest_table(spark, tables_dir))
+
+
+MISSED_VOTES_BREAKDOWN_SQL = "WITH " + VOTE_EVENTS_CTE + "," + _LATEST_CTE + f""",
+official AS (SELECT * FROM results_latest WHERE comparecimento IS NOT NULL),
+again AS (SELECT DISTINCT uf, regexp_extract(log_file_name, '([^/]*)$', 1) AS machine FROM raw_events WHERE turno = '2'),
+found AS (
+  SELECT v.turno, v.uf, v.zona, v.secao,
+    CASE WHEN starts_with(log_file_name, '1_') AND a.machine IS NOT NULL THEN 'copied'
+         WHEN v.turno IS NULL OR v.zona IS NULL OR v.secao IS NULL OR v.secao = '' THEN 'unplaced'
+         WHEN o.result_id IS NULL THEN 'uncounted' ELSE 'counts' END AS cause
+  FROM vote_events v
+  LEFT JOIN again a ON a.uf = v.uf AND a.machine = regexp_extract(log_file_name, '([^/]*)$', 1)
+  LEFT JOIN official o ON o.turno = v.turno AND o.uf = v.uf AND o.zona = v.zona AND o.secao = v.secao
+  WHERE operation = '{profile.CAST}'),
+per_section AS (SELECT turno, uf, zona, secao, count(*) AS n FROM found WHERE cause = 'counts' GROUP BY ALL),
+parts AS (
+  SELECT uf, turno, 0 AS official, 1 AS found, cause, 1 AS n FROM found
+  UNION ALL
+  SELECT o.uf, o.turno, comparecimento, 0,
+    CASE WHEN n IS NULL THEN 'no_log' WHEN comparecimento > n THEN 'too_few' ELSE 'too_many' END,
+    abs(comparecimento - coalesce(n, 0))
+  FROM official o LEFT JOIN per_section s ON o.turno = s.turno AND o.uf = s.uf AND o.zona = s.zona AND o.secao = s.secao)
+SELECT uf, turno, CAST(sum(official) AS BIGINT) AS official_votes, CAST(sum(found) AS BIGINT) AS found_votes,
+  """ + ", ".join(
+    f"CAST(coalesce(sum(n) FILTER (WHERE cause = '{cause}'), 0) AS BIGINT) AS {cause}"
+    for cause in ("no_log", "too_few", "too_many", "copied", "unplaced", "uncounted")
+) + "\nFROM parts GROUP BY uf, turno"
+
+
 def section_log_coverage(stats: DataFrame, latest: DataFrame) -> DataFrame:
     logs = stats.select(
         F.col("NR_TURNO").cast("string").alias("turno"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from urnaflow import workspace
 from urnaflow.functions import seconds_between
-from urnaflow.plans.pipeline import VOTE_STATISTICS_CTE, vote_statistics_of
+from urnaflow.plans.pipeline import VOTE_STATISTICS_CTE, VOTE_STATISTICS_DEDUP_COPIES_SQL, vote_statistics_of
 from urnaflow.sources.tables import STATISTICS_COLUMNS, STATISTICS_KEY, read_log_lines
 
 STATE_ROUND = ("SG_UF", "NR_TURNO")
@@ -478,6 +478,47 @@ SELECT NR_TURNO, SG_UF, NR_ZONA, NR_SECAO,
 FROM vote_statistics GROUP BY ALL""")
 
 
+# What a further fingerprint attempt costs.
+
+
+def attempt_time_cost(stats: DataFrame) -> DataFrame:
+    """Seconds that each further fingerprint attempt adds to identifying a
+    voter, per machine model.
+
+    The slope of a least-squares fit with one intercept per section, so slow and
+    fast sections don't blur it: the attempts' covariance with the time within
+    each section, over their variance there, both summed over a model's sections.
+    It is NULL where no section has votes with different numbers of attempts.
+    """
+    attempts, seconds = F.col("NR_TENTATIVAS_BIOMETRIA"), F.col("TEMPO_BIOMETRIA")
+    per_section = stats.where(seconds.isNotNull()).groupBy("DS_MODELO_URNA", *SECTION).agg(
+        F.count("*").alias("votes"),
+        (F.covar_pop(attempts, seconds) * F.count("*")).alias("common"),
+        (F.var_pop(attempts) * F.count("*")).alias("spread"),
+    )
+    spread = F.sum("spread")
+    return per_section.groupBy("DS_MODELO_URNA").agg(
+        F.sum("votes").alias("votes"), F.when(spread > 0, F.sum("common") / spread).alias("seconds_per_attempt")
+    )
+
+
+def attempt_time_cost_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of an attempt per machine model; machines delivered after both rounds count once."""
+    return attempt_time_cost(vote_statistics_of(read_log_lines(spark, tables_dir), drop_round1_copies=True))
+
+
+ATTEMPT_TIME_COST_SQL = VOTE_STATISTICS_DEDUP_COPIES_SQL.replace("SELECT * FROM vote_statistics", "") + """,
+centred AS (
+  SELECT DS_MODELO_URNA,
+    NR_TENTATIVAS_BIOMETRIA - avg(NR_TENTATIVAS_BIOMETRIA) OVER section AS x,
+    TEMPO_BIOMETRIA - avg(TEMPO_BIOMETRIA) OVER section AS y
+  FROM vote_statistics WHERE TEMPO_BIOMETRIA IS NOT NULL
+  WINDOW section AS (PARTITION BY DS_MODELO_URNA, NR_TURNO, SG_UF, NR_ZONA, NR_SECAO))
+SELECT DS_MODELO_URNA, count(*) AS votes,
+  CASE WHEN sum(x * x) > 1e-9 THEN sum(x * y) / sum(x * x) END AS seconds_per_attempt
+FROM centred GROUP BY DS_MODELO_URNA"""
+
+
 # Audit: sections whose timing or biometric pattern departs from their peers.
 
 SECTION_METRICS = ("median_total", "manual_share", "mean_attempts", "untimed_share")

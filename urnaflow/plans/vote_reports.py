@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from urnaflow import functions as fx
 from urnaflow import profile
+from urnaflow.functions.parsing import epoch_ntz
 from urnaflow.operators import episodes, metrics
 from urnaflow.plans.pipeline import VOTE_EVENTS_CTE, vote_events_of
 from urnaflow.sources.tables import read_log_lines
@@ -308,3 +309,52 @@ def vote_sequences(votes: DataFrame) -> DataFrame:
 def vote_sequences_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sequences of all votes; machines delivered after both rounds count once."""
     return vote_sequences(vote_events_of(read_log_lines(spark, tables_dir), drop_round1_copies=True))
+
+
+def section_utilisation(votes: DataFrame) -> DataFrame:
+    """Seconds of each hour that a section spent identifying voters and taking
+    votes.
+
+    A line that identifies a voter or records a vote makes the time since the
+    previous line of its vote and file busy. These spans are cut at full hours;
+    of those that start in one second only the longest counts, so an hour of a
+    section never has more than 3,600 to merge, however many machines and lines
+    it has.
+    """
+    second = episodes.time_key(F.col("datetime"))
+    in_vote = Window.partitionBy(*SECTION_COLS, "vote_local_id", FILE).orderBy("datetime", "line_no")
+    spans = votes.where(F.col("datetime").isNotNull()).select(
+        *SECTION_COLS, fx.phase_of(F.col("operation")).alias("phase"),
+        F.lag(second).over(in_vote).alias("from"), second.alias("to"),
+    ).where(F.col("phase").isin("BIOMETRIA", "VOTO") & (F.col("from") < F.col("to")))
+    hour_of = lambda at: F.floor(at / 3600)
+    hours = spans.select("*", F.explode(F.sequence(hour_of(F.col("from")), hour_of(F.col("to") - 1))).alias("at"))
+    start = F.greatest("from", F.col("at") * 3600)
+    end = F.least("to", (F.col("at") + 1) * 3600)
+    longest = hours.groupBy(*SECTION_COLS, "at", start.alias("start")).agg(F.max(end).alias("end"))
+    earlier = Window.partitionBy(*SECTION_COLS, "at").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest("start", F.max("end").over(earlier))
+    merged = longest.withColumn("busy", F.greatest(F.col("end") - covered, F.lit(0)))
+    busy = merged.groupBy(*SECTION_COLS, "at").agg(F.sum("busy").alias("busy_seconds"))
+    hour = epoch_ntz() + F.make_dt_interval(hours=F.col("at").cast("int"))
+    return busy.select(*SECTION_COLS, hour.alias("hour"), "busy_seconds", (F.col("busy_seconds") / 3600).alias("busy_share"))
+
+
+def section_utilisation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return section_utilisation(_votes(spark, tables_dir))
+
+
+# Lists every busy second, which is simple and slow.
+SECTION_UTILISATION_SQL = _with(
+    more=f"""
+followed AS (
+  SELECT *, lag(datetime) OVER (
+    PARTITION BY turno, uf, zona, secao, vote_local_id, log_file_name ORDER BY datetime, line_no) AS previous
+  FROM vote_events WHERE datetime IS NOT NULL),
+seconds AS (
+  SELECT DISTINCT turno, uf, zona, secao, unnest(range(previous, datetime, INTERVAL 1 SECOND)) AS second
+  FROM followed WHERE previous < datetime AND operation NOT IN ('{profile.WAIT}', '{profile.TYPED}'))""",
+    sql="""
+SELECT turno, uf, zona, secao, date_trunc('hour', second) AS hour, count(*) AS busy_seconds, count(*) / 3600 AS busy_share
+FROM seconds GROUP BY ALL""",
+)
