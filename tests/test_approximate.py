@@ -31,7 +31,7 @@ def test_sample_bounds(spark, tables_dir):
     log_lines = read_log_lines(spark, tables_dir)
     raw = ingest.raw_events(log_lines)
     n = raw.count()
-    sample = log_reports.raw_events_sample(raw).collect()
+    sample = log_reports.raw_events_sample(log_lines).collect()
     assert len(sample) == min(100, len(sample))
     if n >= 2000:
         assert len(sample) == 100

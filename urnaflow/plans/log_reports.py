@@ -4,6 +4,7 @@ patterns, clock changes, repeats, cross-round copies and single-file traces."""
 from __future__ import annotations
 
 import datetime as _dt
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -443,14 +444,20 @@ FILE_DAY_TRACE_SQL = _with_raw(
 )
 
 
-def raw_events_sample(raw: DataFrame, fraction: float = 0.1, cap: int = 100, seed: int | None = None) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; at most
-    ``cap`` kept rows returned."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed).limit(cap)
+def raw_events_sample(log_lines: DataFrame, fraction: float = 0.1, cap: int = 100, seed: int | None = None) -> DataFrame:
+    """Each raw event kept independently with probability ``fraction``; at most
+    ``cap`` kept ones returned.
+
+    Chance comes from a hash of file and line number, so it falls before repeats
+    are removed: copies of a line share its fate, and only kept lines are shuffled.
+    """
+    seed = random.getrandbits(31) if seed is None else seed
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), FILE, "line_no"), 11) / F.lit(float(1 << 53))
+    return ingest.raw_events(log_lines, keep=chance < fraction).limit(cap)
 
 
 def raw_events_sample_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_events_sample(_raw(spark, tables_dir))
+    return raw_events_sample(read_log_lines(spark, tables_dir))
 
 
 # Context announcements.

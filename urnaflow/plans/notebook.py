@@ -17,6 +17,7 @@ from urnaflow.operators import ingest
 from urnaflow.operators.scans import Running, scan_lines
 from urnaflow.operators.sizing import broadcast_if_small
 from urnaflow.plans.pipeline import RAW_EVENTS_CTE
+from urnaflow.sources import sinks
 from urnaflow.sources.tables import read_log_lines
 
 FILE = "log_file_name"
@@ -32,13 +33,13 @@ def is_file_context_line() -> Column:
     return (F.col("operation_label_2") == profile.CONTEXT_APP) & after & words
 
 
-def file_context(raw: DataFrame) -> DataFrame:
+def file_context(events: DataFrame) -> DataFrame:
     """One row per file with raw events: its state and five context values.
 
     Per field, the value comes from the context line with the lowest line
     number naming it; NULL when there is none, the pattern misses, or the
-    value is ''. Context lines are a handful per file, and every file's
-    other lines add only one row to a partial aggregate.
+    value is ''. Lines that ``events`` repeats change nothing, so they needn't
+    be removed first: only one row per file and task is shuffled.
     """
     op = F.col("operation")
     ctx = F.when(is_file_context_line(), F.lit(True))
@@ -46,14 +47,14 @@ def file_context(raw: DataFrame) -> DataFrame:
     for f in profile.FILE_CONTEXT_FIELDS:
         line = F.when(ctx & op.contains(f.guard), F.col("line_no"))
         aggs.append(F.min_by(F.regexp_extract(op, f.pattern, 1), line).alias(f"_{f.name}"))
-    per_file = raw.groupBy(FILE).agg(F.first("uf").alias("uf"), *aggs)
+    per_file = events.groupBy(FILE).agg(F.first("uf").alias("uf"), *aggs)
     return per_file.select(
         FILE, "uf", *[F.when(F.col(f"_{n}") != "", F.col(f"_{n}")).alias(n) for n in FIELDS]
     )
 
 
 def file_context_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_context(ingest.raw_events(read_log_lines(spark, tables_dir)))
+    return file_context(ingest.current_events(read_log_lines(spark, tables_dir)))
 
 
 FILE_CONTEXT_CTE = RAW_EVENTS_CTE + """,
@@ -72,38 +73,28 @@ FILE_CONTEXT_CTE += "\n  FROM raw_events f GROUP BY f.log_file_name)"
 FILE_CONTEXT_SQL = "WITH " + FILE_CONTEXT_CTE + "\nSELECT * FROM file_context"
 
 
-def labelled_log(raw: DataFrame) -> DataFrame:
+def labelled_log(log_lines: DataFrame) -> DataFrame:
     """Vote lines stamped with their file's context and a voter label.
 
     WAIT lines are labelled 1, 2, 1, ... in line order per file; a line
-    takes the label of the last WAIT at or before it (a two-level scan, so
-    no task holds a whole file). A line whose line hash equals that of k
-    labelled WAIT lines of its file appears once per such WAIT, with its
-    label, as a join on the hash would give.
+    takes the label of the last WAIT at or before it, which follows from the
+    number of WAITs so far (a two-level scan, so no task holds a whole file).
+    A line whose line hash equals that of k labelled WAIT lines of its file
+    appears once per such WAIT, with its label, as a join on the hash would give.
     """
-    context = file_context(raw)
-    votes = raw.where(fx.is_vote_message(F.col("operation")))
-    is_wait = fx.is_wait(F.col("operation"))
-    scanned = scan_lines(
-        votes,
-        [FILE],
-        [Running("_waits", "sum", is_wait.cast("int"))],
-    )
-    label = ((F.col("_waits") - 1) % 2 + 1).cast("int")
-    labelled = scanned.withColumn("_label", F.when(is_wait, label))
-    filled = scan_lines(labelled, [FILE], [Running("_carried", "last", F.col("_label"))])
-
-    wait_hashes = labelled.where(is_wait & F.col("operation_id").isNotNull()).select(
-        FILE, "operation_id", F.col("_label").alias("_hash_label")
+    op = F.col("operation")
+    columns = (FILE, "line_no", "datetime", "operation", "operation_id", "uf")
+    votes = ingest.raw_events(log_lines, keep=fx.is_vote_message(op), columns=columns)
+    counted = scan_lines(votes, [FILE], [Running("_waits", "sum", fx.is_wait(op).cast("int"))])
+    label = F.when(F.col("_waits") > 0, (F.col("_waits") - 1) % 2 + 1).cast("int")
+    lines = counted.select(*columns, label.alias("_carried"))
+    wait_hashes = lines.where(fx.is_wait(op) & F.col("operation_id").isNotNull()).select(
+        FILE, "operation_id", F.col("_carried").alias("_hash_label")
     )
-    lines = filled.select(FILE, "line_no", "datetime", "operation", "operation_id", "uf", "_carried")
     by_hash = lines.join(wait_hashes, [FILE, "operation_id"], "left")
-    op_id = F.coalesce(F.col("_hash_label"), F.col("_carried"))
-    stamped = by_hash.join(broadcast_if_small(context.drop("uf")), FILE, "left")
-    return stamped.select(
-        FILE, "line_no", "datetime", "operation", "operation_id", "uf",
-        *FIELDS[:4], "turno", op_id.alias("op_id"),
-    )
+    context = file_context(ingest.current_events(log_lines)).drop("uf")
+    stamped = by_hash.join(broadcast_if_small(context), FILE, "left")
+    return stamped.select(*columns, *FIELDS[:4], "turno", F.coalesce("_hash_label", "_carried").alias("op_id"))
 
 
 def export_tsv(df: DataFrame, path: str) -> None:
@@ -112,14 +103,12 @@ def export_tsv(df: DataFrame, path: str) -> None:
 
 
 def labelled_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled log, exported as TSV to the shared folder.
-
-    The log's time is read as text and parsed on the way, as the raw-event
-    parser does.
-    """
-    out = labelled_log(ingest.raw_events(read_log_lines(spark, tables_dir)))
-    export_tsv(out, f"{workspace.run_dir(spark, 'labelled_log')}/labelled_log.tsv")
-    return out
+    """The labelled log, computed once and exported as TSV to the shared folder."""
+    out = f"{workspace.run_dir(spark, 'labelled_log')}/labelled_log"
+    sinks.overwrite_parquet(labelled_log(read_log_lines(spark, tables_dir)), out)
+    labelled = spark.read.parquet(out)
+    export_tsv(labelled, f"{out}.tsv")
+    return labelled
 
 
 _WAIT = profile.WAIT
