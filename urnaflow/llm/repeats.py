@@ -110,7 +110,8 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     """
     rows, found = _block_rows(texts, length, BLOCK_STARTS[0], split=False), None
     for size, smaller in zip(BLOCK_STARTS, (*BLOCK_STARTS[1:], None), strict=True):
-        several = rows.groupBy("core").count().where("count > 1").select("core")
+        # Kept apart from the join, so that Spark can split a very common passage over several tasks there.
+        several = cut(rows.groupBy("core").count().where("count > 1").select("core"))
         shared = cut(rows.join(several, "core", "left_semi"))
         copies = shared.where("cover is not null").groupBy("cover").agg(
             F.count("*").alias("n"), F.min(F.struct("key", "block")).alias("one"), F.min("core").alias("core")
