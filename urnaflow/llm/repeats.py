@@ -117,6 +117,7 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
             F.count("*").alias("n"), F.min(F.struct("key", "block")).alias("one"), F.min("core").alias("core")
         ).where("n > 1")
         if smaller:
+            copies = cut(copies)
             marked = shared.join(copies.select("cover", F.lit(True).alias("again")), "cover", "left")
         else:
             marked = shared.withColumn("again", F.lit(True))
