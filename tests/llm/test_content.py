@@ -53,6 +53,32 @@ def test_secrets_are_added(spark):
     assert private_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_labelers_propose_spans_of_their_own(spark):
+    # The people, addresses, numbers and passwords are made up for this test.
+    expected = {
+        "the login is password: hunter2 for now": ["secret:hunter2"],
+        "Password: correcthorse": ["secret:correcthorse"],
+        "his password is tr0ub4dor&3, she said": ["secret:tr0ub4dor&3"],
+        'set {"password": "P@ss-w0rd!"} there': ["secret:P@ss-w0rd!"],
+        "the password policy says that a password is required": [],
+        "yesterday Anna Lindqvist met Dr. Okonkwo": ["name:Anna Lindqvist", "name:Okonkwo"],
+        "my name is Zbyszko Wrona": ["name:Zbyszko Wrona"],
+        "she lives at 12 Old Mill Road, Springfield, IL 62704 now": ["address:12 Old Mill Road, Springfield, IL 62704"],
+        "er wohnt in der Lindenstraße 5, 10969 Berlin": ["address:Lindenstraße 5, 10969 Berlin"],
+        "SSN 219-09-9999 on file": ["identity:219-09-9999"],
+        "DNI 12345678Z": ["identity:12345678Z"],
+        "passport number: X12345678": ["identity:X12345678"],
+        "The Old Mill opened in March, and 12 boats came": [],
+    }
+    runs = [f'token = "{hashlib.sha256(str(k).encode()).hexdigest()[:40]}" and line{k}-of-the-poem' for k in range(60)]
+    for others in ([], runs):
+        found = private_data.find_personal_data(documents(spark, [*expected, *others])).orderBy("doc_id").collect()
+        for (text, spans), row in zip(expected.items(), found, strict=False):
+            cut = [x.split(":") for x in row.spans.split(",") if x]
+            assert [f"{kind}:{text[int(a) : int(b)]}" for kind, a, b in cut] == spans
+            assert row.n_secret == sum(x.startswith("secret:") for x in spans)
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 8)).round(1)
