@@ -89,6 +89,13 @@ def test_benchmark_items_are_found_and_clean_documents_left(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {*range(1, 11), 13}
 
 
+def test_documents_shorter_than_an_item_are_searched():
+    item = [f"word{k}" for k in range(40)]
+    index = decontamination.ItemIndex([(7, " ".join(item))], 5, 0.8)
+    documents = [[word.encode() for word in part] for part in (item[:-1], item[2:-2], item[:20], item[:3], [])]
+    assert list(index.search(documents)) == [(0, 7, 35 / 36, 0, 39), (1, 7, 32 / 36, 0, 36)]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -1,8 +1,8 @@
 """Benchmark items that stand in documents, found by SimHash of item-sized windows.
 
-A window has as many words as an item. Windows that share too few shingles with
-the items to reach the similarity asked for are left out; the others get a
-128-bit SimHash. A table of fingerprint blocks finds every item within the
+A window has as many words as an item, or all words of a shorter document.
+Windows that share too few shingles with the items to reach the similarity asked
+for are left out; the others get a 128-bit SimHash. A table of fingerprint blocks finds every item within the
 radius: of ten blocks, one differs in at most a tenth of the radius, so items are
 stored under all block values that near. Whatever it finds is verified by the
 weighted similarity of the shingles, repeats counted.
@@ -136,6 +136,12 @@ class ItemIndex:
         best: dict[int, tuple[float, int, int]] = {}
         for size in self.sizes[width]:
             if size > len(runs):
+                # The document is shorter than the item, so all of it is the window.
+                if before[-1] >= self.least * size:
+                    for _, k in self.candidates(size + width - 1, simhash(runs[None, :])):
+                        found = similarity(Counter(runs.tolist()), self.items[k][2])
+                        if found >= self.least and found > best.get(k, (0,))[0]:
+                            best[k] = found, 0, len(numbers)
                 continue
             shared = before[size:] - before[: len(before) - size]
             firsts = np.flatnonzero(shared >= self.least * size)
