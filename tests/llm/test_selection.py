@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from rows import ODD_TEXTS, documents, prose
 
@@ -35,6 +36,23 @@ def test_toxicity_on_held_out_documents(spark):
     assert odd.count() == len(ODD_TEXTS) and all(0 <= r.toxicity < 0.5 for r in odd.collect())
 
 
+def test_toxic_documents_whose_insults_are_each_rare():
+    # The insults and the ordinary words are made up for this test; each insult stands in under 1% of the toxic documents.
+    rng = np.random.default_rng(5)
+    insults = ["".join(rng.choice(list("tarenolismdkupi"), 9)) for _ in range(700)]
+    ordinary = ["".join(rng.choice(["ta", "re", "no", "li", "sen", "mo", "da", "ker", "u", "pi"], 3)) for _ in range(900)]
+
+    def text(toxic):
+        return " ".join([*rng.choice(ordinary, 50), *(rng.choice(insults, 4) if toxic else [])])
+
+    model = toxicity.fit_model([(text(k % 3 == 0), int(k % 3 == 0)) for k in range(3600)])
+    held_out = [toxicity.words_of(text(k % 3 == 0)) for k in range(300)]
+    counts = toxicity.Gains(model.toxic, model.ordinary).windows_over(held_out, model.threshold)
+    predicted = [model.scores[n] >= 0.5 for n in counts]
+    assert sum(predicted[::3]) >= 95
+    assert sum(predicted) - sum(predicted[::3]) <= 4
+
+
 def test_toxicity_without_examples(spark):
     docs = documents(spark, ODD_TEXTS)
     none = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -102,7 +102,7 @@ def _fragments(word: str) -> set[str]:
 
 
 def _training_words(documents: list[tuple[set[str], int]]) -> tuple[list[str], list[str]]:
-    """Words of toxic documents with a fragment that is common there and rare elsewhere, and all words of the others."""
+    """Words of toxic documents with a fragment that is far more frequent there than elsewhere, and all words of the others."""
     seen: tuple[Counter, Counter] = Counter(), Counter()
     totals = Counter(label for _, label in documents)
     for words, label in documents:
@@ -110,7 +110,7 @@ def _training_words(documents: list[tuple[set[str], int]]) -> tuple[list[str], l
     telling = {
         part
         for part, n in seen[1].items()
-        if n >= max(2, 0.01 * totals[1]) and (n + 0.5) / totals[1] > 10 * (seen[0][part] + 0.5) / max(1, totals[0])
+        if n >= 2 and (n + 0.5) / totals[1] > 10 * (seen[0][part] + 0.5) / max(1, totals[0])
     }
     toxic = [word for words, label in documents if label for word in sorted(words) if not telling.isdisjoint(_fragments(word))]
     return toxic, [word for words, label in documents if not label for word in sorted(words)]
