@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 from rows import ODD_TEXTS, documents, prose
 
-from urnaflow.llm import decontamination, repeats, simhash_dedup
+from urnaflow.llm import decontamination, repeats, simhash_dedup, substrings
 from urnaflow.llm.components import connected_components
 
 
@@ -73,6 +73,13 @@ def test_repeated_passages_match_brute_force(spark):
         assert (row.n_bytes, row.n_removed, row.n_spans, hashlib.sha256(row.kept).hexdigest()) == expected, k
 
 
+def test_anchors_far_into_a_long_text():
+    start = (1 << 26) - 1000
+    grams = np.arange(start + 5000, dtype=np.uint64)
+    near_the_end = substrings.anchors(grams[start:], 128)
+    assert (substrings.anchors(grams, 128)[start:] == start + near_the_end).all()
+
+
 def test_benchmark_items_are_found_and_clean_documents_left(spark):
     items = [(1, prose(41, 30)), (2, prose(42, 60)), (3, "two words"), (4, None), (5, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -16,6 +16,10 @@ BLOCK = 256
 #: Odd factors that mix two names.
 FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
+#: Bits that hold a position beside the hash of its gram, and positions that are searched at once, which need fewer.
+POSITION_BITS = 26
+PIECE = 1 << 24
+
 
 def refine(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The bucket of two adjoining or overlapping substrings from their buckets."""
@@ -50,9 +54,19 @@ def longer_names(names: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(grams: np.ndarray, window: int) -> np.ndarray:
-    """For each position, the one of the smallest hashed gram among the next `window` (a power of two) positions."""
+    """For each position, the one of the smallest hashed gram among the next `window` (a power of two) positions.
+
+    Long texts are searched piece by piece, as a position within a piece has `POSITION_BITS` bits.
+    """
+    found = np.empty(len(grams), np.int64)
+    for first in range(0, len(grams), PIECE):
+        found[first : first + PIECE] = first + _anchors_of_piece(grams[first : first + PIECE + window - 1], window)[:PIECE]
+    return found
+
+
+def _anchors_of_piece(grams: np.ndarray, window: int) -> np.ndarray:
     order = refine(grams, grams)
-    low = np.uint64((1 << 26) - 1)
+    low = np.uint64((1 << POSITION_BITS) - 1)
     order = (order & ~low) | np.arange(len(order), dtype=np.uint64)
     step = 1
     while step < window:
