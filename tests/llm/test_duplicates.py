@@ -73,6 +73,14 @@ def test_repeated_passages_match_brute_force(spark):
         assert (row.n_bytes, row.n_removed, row.n_spans, hashlib.sha256(row.kept).hexdigest()) == expected, k
 
 
+def test_few_rows_with_long_arrays_are_not_broadcast(spark):
+    texts = spark.range(10).selectExpr("id AS key", "'text' AS text")
+    for length, broadcast in ((10, True), (5_000_000, False)):
+        found = spark.range(4).selectExpr("id AS key", f"sequence(id, id + {length}) AS blocks")
+        plan = repeats._with_texts(texts, found)._jdf.queryExecution().optimizedPlan().toString()
+        assert ("strategy=broadcast" in plan) == broadcast
+
+
 def test_anchors_far_into_a_long_text():
     start = (1 << 26) - 1000
     grams = np.arange(start + 5000, dtype=np.uint64)

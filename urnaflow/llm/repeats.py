@@ -28,8 +28,11 @@ BLOCK_STARTS = (128, 16, 1)
 #: Bytes of text whose positions are named at once.
 CHUNK_BYTES = 1_000_000
 
-#: Documents whose blocks or spans are sent to all executors, at most; for more, texts are shuffled.
-MOST_SENT = 1_000_000
+#: Bytes of blocks or spans that are sent to all executors, at most; for more, texts are shuffled.
+MOST_SENT_BYTES = 128_000_000
+
+#: Bytes that a row takes besides the numbers in its array, about.
+ROW_BYTES = 48
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -99,8 +102,10 @@ def _block_rows(rows: DataFrame, length: int, size: int, split: bool) -> DataFra
 
 
 def _with_texts(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
-    """`texts` joined with `found` by key; a small `found` goes to the texts instead of being shuffled with them."""
-    return texts.join(F.broadcast(found) if found.count() <= MOST_SENT else found.hint("shuffle_hash"), "key", how)
+    """`texts` joined with `found`, a key and an array, by key; a small `found` goes to the texts instead of being shuffled with them."""
+    numbers = F.size(next(name for name in found.columns if name != "key")).cast("long")
+    size = found.agg(F.sum(ROW_BYTES + 8 * numbers)).first()[0] or 0
+    return texts.join(F.broadcast(found) if size <= MOST_SENT_BYTES else found.hint("shuffle_hash"), "key", how)
 
 
 def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
