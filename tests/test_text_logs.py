@@ -1,35 +1,100 @@
 """Text log files against the same lines delivered as a table."""
 
+import random
+import re
+from datetime import datetime
+
+import pytest
 from oracle import assert_same, data_dir
+from pyspark.errors import PySparkException
 
 from urnaflow.operators import ingest
-from urnaflow.plans import log_reports, vote_reports
-from urnaflow.sources.text_logs import read_log_files, text_log_lines
+from urnaflow.plans import log_reports, pipeline, text_ingest, vote_reports
+from urnaflow.sources.tables import LOG_LINES_SCHEMA
+from urnaflow.sources.text_logs import numbered_lines, read_text_logs, scan_log_files
 
 
-def test_lines_of_latin1_files(spark):
-    files = [
-        ("2_RN/m1.csv", "é\tá\r\n\r\nb\rc\x85d\n".encode("iso-8859-1")),
-        ("2_RN/m2.csv", b"no end"),
-        ("2_RN/empty.csv", b""),
-        ("2_RN/_part.csv", b"x"), ("2_RN/a/b.csv", b"x"), ("top.csv", b"x"), ("2_RN/leia-me.txt", b"x"), (".old/m.csv", b"x"),
-    ]
-    lines = text_log_lines(spark.createDataFrame(files, "path string, content binary")).collect()
+def put(root, files):
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
+def whole_lines(content):
+    lines = re.split("\r\n|\r|\n", content.decode("iso-8859-1"))
+    return lines if lines[-1] else lines[:-1]
+
+
+def test_lines_of_latin1_files(spark, tmp_path):
+    files = {
+        "2_RN/m1.csv": "é\tá\r\n\r\nb\rc\x85d\n".encode("iso-8859-1"), "2_RN/m 2+é%20.csv": b"no end", "2_RN/empty.csv": b"", "a=b/m.csv": b"x",
+        "2_RN/_part.csv": b"x", "2_RN/a/b.csv": b"x", "top.csv": b"x", "2_RN/leia-me.txt": b"x", ".old/m.csv": b"x", "2_RN/M.CSV": b"x",
+    }
+    lines = read_text_logs(spark, put(tmp_path / "logs", files), str(tmp_path / "staged")).collect()
     assert sorted((r.path, r.line_no, r.line) for r in lines) == [
-        ("2_RN/m1.csv", 0, "é\tá"), ("2_RN/m1.csv", 1, ""), ("2_RN/m1.csv", 2, "b"), ("2_RN/m1.csv", 3, "c\x85d"), ("2_RN/m2.csv", 0, "no end"),
+        ("2_RN/m 2+é%20.csv", 0, "no end"),
+        ("2_RN/m1.csv", 0, "é\tá"), ("2_RN/m1.csv", 1, ""), ("2_RN/m1.csv", 2, "b"), ("2_RN/m1.csv", 3, "c\x85d"),
+        ("a=b/m.csv", 0, "x"),
     ]
 
 
-def test_misnamed_folders_and_quotes(spark):
-    line = '30/10/2022 08:00:00\tINFO\t00000001\tVOTA\t"Seção\tdez"\tF0'
-    files = [(f"{folder}/m.csv", f"{line}\r\n".encode("iso-8859-1")) for folder in ("2_RN", "2-RN", "2_RN_old")]
-    lines = text_log_lines(spark.createDataFrame(files, "path string, content binary"))
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 64])
+def test_files_cut_into_ranges_give_the_lines_of_whole_files(spark, tmp_path, size):
+    """Every line end, the pair included, lies at the border of two ranges for some size."""
+    pick = random.Random(size)
+    parts = [b"ab", b"\r", b"\n", b"\r\n", b"\xe9\x85", b"long line "]
+    files = {f"2_RN/m{k}.csv": b"".join(pick.choices(parts, k=40 * k)) for k in range(4)}
+    root, before = put(tmp_path / "logs", files), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        scan_log_files(spark, root).write.parquet(str(tmp_path / "staged"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    staged = spark.read.parquet(str(tmp_path / "staged"))
+    assert staged.select("path", "range_start").distinct().count() > 3
+    lines = {(r.path, r.line_no): r.line for r in numbered_lines(staged).collect()}
+    assert lines == {(path, k): line for path, content in files.items() for k, line in enumerate(whole_lines(content))}
+
+
+LINE = '30/10/2022 08:00:00\tINFO\t00000001\tVOTA\t"Seção\tdez"\tF0\r\n'.encode("iso-8859-1")  # made up: a quoted field with a tab
+
+
+def test_misnamed_folders_and_quotes(spark, tmp_path):
+    root = put(tmp_path / "logs", {f"{folder}/m.csv": LINE for folder in ("2_RN", "2-RN", "2_RN_old")})
+    lines = read_text_logs(spark, root, str(tmp_path / "staged"))
     assert [(r.log_file_name, r.uf, r.operation) for r in ingest.raw_events(lines).collect()] == [("2_RN/m.csv", "RN", "Seção\tdez")]
     assert {(r.path, r.reason) for r in ingest.ingest_rejects(lines).collect()} == {
         ("2_RN/m.csv", "fields"), ("2-RN/m.csv", "folder"), ("2_RN_old/m.csv", "folder"),
     }
 
 
+def test_folders_are_reported(spark, tmp_path):
+    good = LINE.replace(b'"', b"").replace(b"o\td", b"o d")
+    files = {"2_RN/m.csv": good + b"\n" + LINE, "2_SP/m.csv": good, "2_SP/notes.txt": good, "old/m.csv": good * 2, "1_RN/m.csv": good.replace(b"30/10", b"00/00"), "top.csv": good}
+    root, out = put(tmp_path / "logs", files), tmp_path / "out"
+    listed = spark.createDataFrame([(path,) for path in files], "path string")
+    assert text_ingest.ingest_text_logs(spark, root, str(out)) == {}
+    expected = [("", 1, 0, 0, 0, 0, 0, 0), ("1_RN", 1, 1, 1, 1, 0, 0, 1), ("2_RN", 1, 1, 2, 2, 0, 1, 0), ("2_SP", 2, 1, 1, 1, 0, 0, 0), ("old", 1, 1, 2, 0, 2, 0, 0)]
+    assert sorted(tuple(r) for r in text_ingest.folder_report(spark, listed, str(out)).collect()) == expected
+
+
+def test_a_failing_folder_stops_no_other(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([(f"{folder}/m.csv", 0, "x", datetime(2022, 11, 1)) for folder in ("1_RN", "2_SP", "old")], LOG_LINES_SCHEMA)
+    convert = pipeline.convert_logs
+
+    def convert_most(lines, out, folder=None):
+        if folder in (None, "2_SP"):
+            raise PySparkException("no space\nmade up for this test")
+        convert(lines, out, folder)
+
+    monkeypatch.setattr(pipeline, "convert_logs", convert_most)
+    assert text_ingest.convert_folders(lines, str(tmp_path / "out")) == {"2_SP": "no space"}
+    assert [r.log_file_name for r in pipeline.read_raw_events(spark, str(tmp_path / "out")).collect()] == ["1_RN/m.csv"]
+
+
 def test_message_catalogue(spark):
     tables = data_dir("odd")
     assert assert_same(log_reports.message_catalogue_table(spark, tables), log_reports.MESSAGE_CATALOGUE_SQL, tables) > 0
@@ -39,11 +104,3 @@ def test_vote_sequences_cover_every_vote_once(spark, tables_dir):
     rows = vote_reports.vote_sequences_table(spark, tables_dir).collect()
     assert abs(sum(r.share for r in rows) - 1) < 1e-9 and len({r.sequence for r in rows}) == len(rows)
     assert any(r.complete for r in rows) and all(r.sequence.endswith("computado") for r in rows if r.complete)
-
-
-def test_files_are_read_exactly_one_folder_deep(spark, tmp_path):
-    for name in ("2_RN/m.csv", "2_RN/old/x.csv", "top.csv", "2_RN/_part.csv"):
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(b"one\ntwo")
-    lines = text_log_lines(read_log_files(spark, str(tmp_path))).collect()
-    assert sorted((r.path, r.line) for r in lines) == [("2_RN/m.csv", "one"), ("2_RN/m.csv", "two")]
