@@ -51,12 +51,12 @@ def test_anomalous_sections_flags_a_planted_outlier(spark):
             slow = s == 0
             total = 300 if slow else 100 + (v % 7)
             rows.append((2, "RN", "0001", f"{s:04d}", v, 1, True, total, start, start + dt.timedelta(seconds=total)))
-    # A section with 19 votes, and one of a group without round, are audited as well.
+    # A section with 19 votes, and one of a group without round, are audited as well; no vote of one section has a fingerprint outcome.
     for turno, state, first, odd, votes in ((2, "PB", 100, 9000, 19), (None, "RN", 200, 900, 40)):
         for s in range(12):
             for v in range(votes if s == 3 else 40):
                 total = odd if s == 3 else 100 + v % 7
-                rows.append((turno, state, "0001", f"{s + first:04d}", v, 1, True, total, start, start))
+                rows.append((turno, state, "0001", f"{s + first:04d}", v, 1, None if s == 5 else True, total, start, start))
     stats = spark.createDataFrame(
         rows,
         "NR_TURNO tinyint, SG_UF string, NR_ZONA string, NR_SECAO string, NR_SEQ_VOTO bigint, "

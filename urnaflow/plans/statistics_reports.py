@@ -530,7 +530,7 @@ def section_profiles(stats: DataFrame) -> DataFrame:
     return stats.groupBy(*SECTION).agg(
         F.count("*").alias("votes"),
         F.percentile_approx("TEMPO_TOTAL", 0.5, 10_000).cast("double").alias("median_total"),
-        (F.count_if(~F.col("IND_SUCESSO_BIOMETRIA")) / F.count("IND_SUCESSO_BIOMETRIA")).alias("manual_share"),
+        F.try_divide(F.count_if(~F.col("IND_SUCESSO_BIOMETRIA")), F.count("IND_SUCESSO_BIOMETRIA")).alias("manual_share"),
         F.avg("NR_TENTATIVAS_BIOMETRIA").alias("mean_attempts"),
         (F.count_if(F.col("TEMPO_TOTAL").isNull()) / F.count("*")).alias("untimed_share"),
     )
