@@ -4,7 +4,7 @@ Equal sets of shingles are handled as one. Two filters leave the sets that can
 have a similar one at all. Ordered by hash, the first shingles of two similar sets
 must share some, so a set of whose first shingles too few occur elsewhere is out;
 so is one that shares too few of all its shingles with the sets left. The rest is
-dealt into pieces by the shingles they share, and each piece is searched with
+dealt into pieces by the rare shingles they share, and each piece is searched with
 inverted lists (see `overlap_search`).
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urnaflow.llm.components import connected_components
@@ -28,10 +28,10 @@ from urnaflow.operators.sizing import broadcast_if_small
 PIECE_SHINGLES = 2_000_000
 
 #: The first filter asks for one more shared shingle for so many of a set.
-SHARED_STEP = 16
+SHARED_STEP = 8
 
 #: Rows that Python workers turn into sets at a time.
-ROWS = 2000
+ROWS = 1000
 
 
 def _identity(shingles: np.ndarray) -> int:
@@ -79,22 +79,33 @@ def leading_tokens(texts: DataFrame, words: int, leading: Callable[[int], int])
     return texts.select("text").mapInArrow(run, "token long, set long")
 
 
-def stored_tokens(sets: DataFrame, leading: Callable[[int], int]) -> DataFrame:
-    """`token` and `set` for the first shingles of each row's `shingles`."""
+def stored_tokens(sets: DataFrame) -> DataFrame:
+    """`token` and `set` for each of a row's `shingles`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
-                yield from _tokens((np.frombuffer(x.as_py(), np.uint64) for x in batch.column(0).slice(at, ROWS)), leading)
+                yield from _tokens((np.frombuffer(x.as_py(), np.uint64) for x in batch.column(0).slice(at, ROWS)), lambda size: size)
 
     return sets.select("shingles").mapInArrow(run, "token long, set long")
 
 
 def shared_counts(tokens: DataFrame) -> DataFrame:
     """`set` and `shared`: how many of its rows in `tokens` have a token that another set has too."""
-    dealt = tokens.repartition("token")
-    common = dealt.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
-    return dealt.join(common.select("token"), "token", "left_semi").groupBy("set").agg(F.count("*").alias("shared"))
+    same = Window.partitionBy("token")
+    ranges = tokens.withColumns({"low": F.min("set").over(same), "high": F.max("set").over(same)})
+    return ranges.where("low < high").groupBy("set").agg(F.count("*").alias("shared"))
+
+
+def rarest_tokens(tokens: DataFrame, percent: int) -> DataFrame:
+    """Of sets that share enough tokens with others, the tokens of which similar sets must share one, the rarest."""
+    counted = tokens.withColumn("sets", F.count("*").over(Window.partitionBy("token")))
+    of_set = Window.partitionBy("set")
+    ranked = counted.withColumns({
+        "size": F.count("*").over(of_set), "shared": F.count_if(F.col("sets") > 1).over(of_set),
+        "rank": F.row_number().over(of_set.orderBy("sets", "token")),
+    }).withColumn("need", F.expr(f"({percent} * size + 99) div 100"))
+    return ranked.where("shared >= need and rank <= size - need + 1").select("token", "set")
 
 
 def stored_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -103,12 +114,12 @@ def stored_sets(texts: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            for shingles in shingle_sets(batch.column(0), words):
-                name = _identity(shingles)
-                if len(shingles) and name not in known:
-                    known.add(name)
-                    columns = [pa.array([name]), pa.array([len(shingles)]), pa.array([shingles.tobytes()], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["set", "size", "shingles"])
+            for at in range(0, batch.num_rows, ROWS):
+                found = {_identity(x): x for x in shingle_sets(batch.column(0).slice(at, ROWS), words) if len(x)}
+                new = {name: x for name, x in found.items() if name not in known}
+                known |= new.keys()
+                columns = [pa.array(list(new), pa.int64()), pa.array([len(x) for x in new.values()], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in new.values()], pa.binary())], ["set", "size", "shingles"])
 
     return texts.select("text").mapInArrow(run, "set long, size long, shingles binary").dropDuplicates(["set"])
 
@@ -149,14 +160,14 @@ def _links_to_piece(percent: int):
 def similar_sets(sets: DataFrame, percent: int, piece_shingles: int = PIECE_SHINGLES) -> DataFrame:
     """`node` and `component` for the `set`s whose Jaccard similarity with another reaches `percent`, or that it may reach.
 
-    Sets that share one of their first shingles are linked, and each component of
-    such links is searched in one piece. A component larger than `piece_shingles`
+    Ordered by how many sets have them, the first shingles of similar sets have one
+    in common. Sets that share one are linked, and each component of such links is
+    searched in one piece. A component larger than `piece_shingles`
     is dealt into several: they are searched each, then the first set of every
     group found, and last the sets outside the largest group against all pieces.
     """
-    first = stored_tokens(sets, lambda size: size - _need(size, percent) + 1).repartition("token")
-    least = first.groupBy("token").agg(F.min("set").alias("b"))
-    links = first.join(least, "token").where("set <> b").select(F.col("set").alias("a"), "b").distinct()
+    least = F.min("set").over(Window.partitionBy("token"))
+    links = rarest_tokens(stored_tokens(sets), percent).select(F.col("set").alias("a"), least.alias("b")).where("a <> b").distinct()
     blocks = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("block"))
     sizes = cut(sets.join(blocks, "set").select("set", "block", "size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
@@ -218,15 +229,12 @@ def similar_documents(
     sets = members.where("set is not null").groupBy("set").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"), F.min("size").alias("size"), F.min("text_hash").alias("text_hash")
     )
-    need = F.expr(f"({percent} * size + 99) div 100")
     tokens = leading_tokens(rows, words, lambda size: size - _need(size, percent) + size // SHARED_STEP + 1)
     enough = F.col("shared") >= F.col("copies") * F.expr(f"({percent} * size + 99) div 100 div {SHARED_STEP} + 1")
     candidates = cut(shared_counts(tokens).join(sets, "set").where(enough).select("text_hash"))
     kept = cut(stored_sets(rows.join(broadcast_if_small(candidates), "text_hash", "left_semi"), words))
-    shared = shared_counts(stored_tokens(kept, lambda size: size)).join(kept.select("set", "size"), "set").where(F.col("shared") >= need)
-    near = kept.join(broadcast_if_small(cut(shared.select("set"))), "set", "left_semi")
 
-    linked = similar_sets(near, percent, piece_shingles).withColumnRenamed("node", "set")
+    linked = similar_sets(kept, percent, piece_shingles).withColumnRenamed("node", "set")
     named = sets.join(linked, "set", "left").where("copies > 1 or component is not null")
     named = cut(named.select("set", "first", F.coalesce("component", "set").alias("component")))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
