@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_LINES_SCHEMA = "path string, line_no bigint, line string, file_modified_at timestamp"
-LOG_ARCHIVES_SCHEMA = "archive_path string, content binary"
 SECTION_RESULTS_SCHEMA = (
     "result_id bigint, turno string, uf string, zona string, secao string, "
     "municipio string, aptos int, comparecimento int, published_at timestamp"
@@ -88,11 +87,6 @@ def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(table_path(tables_dir, "log_lines"))
 
 
-def read_log_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered ZIP archives, one row per archive."""
-    return spark.read.schema(LOG_ARCHIVES_SCHEMA).parquet(table_path(tables_dir, "log_archives"))
-
-
 def read_section_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The official per-section results feed."""
     return spark.read.schema(SECTION_RESULTS_SCHEMA).parquet(
