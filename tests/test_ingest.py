@@ -71,7 +71,7 @@ def test_rerunning_an_emptied_folder_removes_only_its_rows(spark, tmp_path):
     lines = spark.createDataFrame([(f"2_{state}/m.csv", 0, line, dt.datetime(2022, 11, 1)) for state in ("RN", "SP")], schema)
     out = str(tmp_path / "raw")
     pipeline.convert_logs(lines, out)
-    untouched = sorted((tmp_path / "raw" / "turno=2" / "uf=SP").iterdir())
+    untouched = sorted((tmp_path / "raw").glob("*/turno=2/uf=SP/*"))
     pipeline.convert_logs(lines.where("path like '2_SP%'"), out, folder="2_RN")
     assert [r.uf for r in pipeline.read_raw_events(spark, out).collect()] == ["SP"]
-    assert sorted((tmp_path / "raw" / "turno=2" / "uf=SP").iterdir()) == untouched
+    assert untouched and sorted((tmp_path / "raw").glob("*/turno=2/uf=SP/*")) == untouched

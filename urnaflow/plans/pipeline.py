@@ -20,7 +20,6 @@ from urnaflow import profile, workspace
 from urnaflow.operators import episodes, metrics
 from urnaflow.operators.sizing import broadcast_if_small
 from urnaflow.operators.ingest import current_events, raw_events, remove_repeats
-from urnaflow.sources import sinks
 from urnaflow.sources.tables import (
     RAW_EVENT_COLUMNS,
     RAW_EVENTS_SCHEMA,
@@ -30,6 +29,7 @@ from urnaflow.sources.tables import (
     VOTE_STATISTICS_SCHEMA,
     read_log_lines,
 )
+from urnaflow.sources.versions import read_version, write_version
 
 RAW_PARTITIONS = ("turno", "uf")
 VOTE_PARTITIONS = ("turno", "uf", "zona")
@@ -124,15 +124,15 @@ def convert_logs(log_lines: DataFrame, out: str, folder: str | None = None) -> N
     and only its partition is replaced; every other folder's files stay.
     """
     if folder is None:
-        sinks.write_partitioned(raw_events(log_lines), out, RAW_PARTITIONS, ("log_file_name", "line_no"))
+        write_version(raw_events(log_lines), out, RAW_PARTITIONS, ("log_file_name", "line_no"))
         return
     one = raw_events(log_lines.where(fx.folder_of(F.col("path")) == folder))
     partition = dict(zip(RAW_PARTITIONS, folder.split("_"), strict=True))
-    sinks.replace_partition(one, out, partition, ("log_file_name", "line_no"))
+    write_version(one, out, RAW_PARTITIONS, ("log_file_name", "line_no"), partition)
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RAW_EVENTS_SCHEMA).parquet(path).select(*RAW_EVENT_COLUMNS)
+    return read_version(spark, path, RAW_EVENTS_SCHEMA).select(*RAW_EVENT_COLUMNS)
 
 
 def extract_votes(spark: SparkSession, raw_path: str, out: str, ties: str = "peers", on_miss: str = "blank") -> None:
@@ -140,11 +140,11 @@ def extract_votes(spark: SparkSession, raw_path: str, out: str, ties: str = "pee
     state and zone, replacing the whole output."""
     subset = (
         "datetime timestamp_ntz, operation_label_2 string, operation string, "
-        "uf string, log_file_name string, line_no bigint"
+        "uf string, turno string, log_file_name string, line_no bigint"
     )
-    raw = spark.read.schema(subset).parquet(raw_path)
+    raw = read_version(spark, raw_path, subset).drop("turno")
     votes = episodes.vote_events(raw, ties=ties, on_miss=on_miss)
-    sinks.write_partitioned(votes, out, VOTE_PARTITIONS, ("log_file_name", "line_no"))
+    write_version(votes, out, VOTE_PARTITIONS, ("log_file_name", "line_no"))
 
 
 def read_vote_events(spark: SparkSession, path: str) -> DataFrame:
@@ -153,17 +153,17 @@ def read_vote_events(spark: SparkSession, path: str) -> DataFrame:
     The declared schema keeps codes as text (zone '0007' stays '0007') and
     brings NULL partition values back as NULL.
     """
-    return spark.read.schema(VOTE_EVENTS_SCHEMA).parquet(path).select(*VOTE_EVENT_COLUMNS)
+    return read_version(spark, path, VOTE_EVENTS_SCHEMA).select(*VOTE_EVENT_COLUMNS)
 
 
 def calculate_statistics(spark: SparkSession, votes_path: str, out: str) -> None:
     """Write the vote statistics of the staged vote events."""
     stats = metrics.vote_statistics(read_vote_events(spark, votes_path))
-    sinks.overwrite_parquet(stats, out)
+    write_version(stats, out)
 
 
 def read_statistics(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(VOTE_STATISTICS_SCHEMA).parquet(path).select(*STATISTICS_COLUMNS)
+    return read_version(spark, path, VOTE_STATISTICS_SCHEMA).select(*STATISTICS_COLUMNS)
 
 
 def run_staged(spark: SparkSession, log_lines: DataFrame, root: str, until: str = "statistics") -> dict[str, str]:

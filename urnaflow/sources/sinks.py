@@ -1,31 +1,13 @@
-"""Parquet sinks.
+"""Plain Parquet sinks, for folders that one run writes and no one reads meanwhile.
 
-Before a partitioned table is written, its rows are rebalanced on the partition
-columns: a partition folder gets few files, and adaptive execution splits a large
-partition value over several tasks and joins small ones.
+Tables that are read while they are written belong in ``versions``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
     """Replace the table at ``path``."""
     df.write.mode("overwrite").parquet(path)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` by ``df``, partitioned by ``partition_by`` and
-    sorted by ``order_by`` in each file."""
-    rows = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order_by)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
-
-def replace_partition(df: DataFrame, path: str, values: dict[str, str], order_by: Sequence[str] = ()) -> None:
-    """Replace one partition of the table at ``path``, also by no rows at all;
-    the files of all others stay."""
-    folder = "/".join(f"{column}={value}" for column, value in values.items())
-    overwrite_parquet(df.drop(*values).hint("rebalance").sortWithinPartitions(*order_by), f"{path}/{folder}")
