@@ -47,12 +47,27 @@ def test_toxic_documents_whose_insults_are_each_rare():
 
     model = toxicity.fit_model([(text(k % 3 == 0), int(k % 3 == 0)) for k in range(3600)])
     held_out = [toxicity.words_of(text(k % 3 == 0)) for k in range(300)]
-    counts = toxicity.Gains(model.toxic, model.ordinary).windows_over(held_out, model.threshold)
-    predicted = [model.scores[n] >= 0.5 for n in counts]
+    predicted = [score >= 0.5 for score in model.scores(toxicity.Gains(model.toxic, model.ordinary), held_out)]
     assert sum(predicted[::3]) >= 95
     assert sum(predicted) - sum(predicted[::3]) <= 4
 
 
+def test_toxicity_of_the_table(spark, tables_dir):
+    """Most held-out toxic documents are found, and ordinary ones stay so even if they are joined to very long texts."""
+    tables = tables_dir.replace("sf0.01", "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    model = toxicity.train_toxicity(docs, labels, ~toxicity.held_out())
+    rest = docs.join(labels, "doc_id").where(toxicity.held_out()).select("text", "toxic").collect()
+    gains = toxicity.Gains(model.toxic, model.ordinary)
+    scores = np.array(model.scores(gains, [toxicity.words_of(r.text) for r in rest]))
+    toxic = np.array([r.toxic == 1 for r in rest])
+    assert (scores[toxic] >= 0.5).mean() >= 0.9 and (scores[~toxic] >= 0.5).mean() <= 0.02
+    clean = " ".join(r.text for r in rest if r.toxic == 0).split()
+    long = [toxicity.words_of(" ".join(clean[at : at + 60_000])) for at in range(0, len(clean) - 60_000, 60_000)]
+    assert len(long) >= 3 and max(model.scores(gains, long)) < 0.5
+
+
 def test_toxicity_without_examples(spark):
     docs = documents(spark, ODD_TEXTS)
     none = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -1,15 +1,17 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries are trained, one on the wording that sets toxic
-documents apart and one on ordinary text. Every word of a document is a window
-that is compressed with both; text like that of the first dictionary comes out
-shorter with it. A document's score follows from how many of its windows are
-shorter by at least a threshold; threshold, dictionary sizes and scores are
-calibrated on labelled documents that the dictionaries have not seen.
+Two zstandard dictionaries are trained. The ordinary one holds ordinary text; the
+toxic one continues it with the wording of toxic documents, so that ordinary text
+comes out alike with both. Every different word of a document is a window that is
+compressed with both, and windows that the toxic dictionary shortens by at least a
+threshold are counted. A document's score compares two explanations of that count:
+chance, in proportion to the document's length, or further toxic windows besides.
+All settings are calibrated on labelled documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -28,11 +30,14 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&"
 #: Stands before each window, in training too: very short inputs would otherwise be stored as they are.
 FRAME = "== window of text to weigh == "
 
-#: Sizes in bytes that are tried for the toxic and the ordinary dictionary.
-DICTIONARY_SIZES = ((8192, 32768), (8192, 65536), (16384, 110000))
+#: Bytes of ordinary and, at most, of toxic wording in the dictionaries.
+ORDINARY_BYTES, TOXIC_BYTES = 110_000, 65_536
 
-#: Windows counted per document, at most: beyond these, the score no longer changes.
-MOST_WINDOWS = 6
+#: Toxic documents that must share a word for it to count as toxic wording, and thresholds in bytes, that are tried.
+EVIDENCE, THRESHOLDS = (2, 4, 8, 16), range(4, 13)
+
+#: Toxic windows beyond those by chance that are told apart, at most.
+MOST_FURTHER = 60
 
 #: Odd factors of the hashes whose minima tell near copies among the examples.
 SKETCH_FACTORS = tuple(np.uint32(x) for x in (1, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
@@ -46,6 +51,12 @@ def words_of(text: str | None) -> set[str]:
     return {word for part in set((text or "").lower().split()) if (word := part.strip(PUNCTUATION))}
 
 
+def spelled(word: str) -> str:
+    """The word forwards, backwards and from its middle: long enough for a match to save more than it costs."""
+    half = len(word) // 2
+    return f"{word}{word[::-1]}{word[half:]}{word[:half][::-1]}"
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary)
     log = max(14, (len(dictionary) - 1).bit_length())
@@ -72,59 +83,74 @@ class Gains:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
             new = list(words)
-        windows = [f"{FRAME}{word} ".encode("utf-8", "replace") for word in new]
+        windows = [f"{FRAME}{spelled(word)} ".encode("utf-8", "replace") for word in new]
         sizes = np.array([len(window) for window in windows], np.uint64)
         segments = np.stack([np.cumsum(sizes) - sizes, sizes], axis=1)
         buffer = zstandard.BufferWithSegments(b"".join(windows), segments.tobytes())
         toxic, ordinary = (list(map(len, x.multi_compress_to_buffer(buffer, threads=1))) for x in self.compressors)
         self.known.update(zip(new, (b - a for a, b in zip(toxic, ordinary, strict=True)), strict=True))
 
-    def windows_over(self, documents: list[set[str]], threshold: int) -> list[int]:
-        """For each set of words, how many gain at least `threshold` bytes, up to the most counted."""
+    def windows_over(self, documents: list[set[str]], threshold: int) -> np.ndarray:
+        """For each set of words, how many gain at least `threshold` bytes."""
         self.learn(set().union(*documents))
         over = {word for word in set().union(*documents) if self.known[word] >= threshold}
-        return [min(MOST_WINDOWS, len(words & over)) for words in documents]
+        return np.array([len(words & over) for words in documents], np.int64)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the threshold in bytes, and the score for each number of windows over it."""
+    """Two dictionaries, the threshold in bytes, and what is known of windows over it.
+
+    `chance`: their share of an ordinary document's words; `further`: how many more a
+    toxic document has in the mean; `share`: how many of the examples are toxic.
+    """
 
     toxic: bytes
     ordinary: bytes
     threshold: int
-    scores: tuple[float, ...]
-
-
-def _fragments(word: str) -> set[str]:
-    word = f" {word} "
-    return {word[at : at + 4] for at in range(len(word) - 3)}
-
-
-def _training_words(documents: list[tuple[set[str], int]]) -> tuple[list[str], list[str]]:
-    """Words of toxic documents with a fragment that is far more frequent there than elsewhere, and all words of the others."""
+    chance: float
+    further: float
+    share: float
+
+    def score(self, windows: int, words: int) -> float:
+        """How likely a document of `words` different words is toxic if so many `windows` are over the threshold."""
+        if not self.further:
+            return self.share
+        # Chance gives a Poisson number of windows, toxic wording a geometric number of further ones.
+        expected, more = max(self.chance * words, 1e-9), self.further / (1 + self.further)
+        steps = np.log(more * (windows - np.arange(min(windows, MOST_FURTHER))) / expected)
+        ways = np.append(0.0, np.cumsum(steps))
+        weight = math.log(self.share / (1 - self.share)) + math.log(1 - more) + ways.max() + math.log(np.exp(ways - ways.max()).sum())
+        return 1 / (1 + math.exp(-min(max(weight, -500), 500)))
+
+    def scores(self, gains: Gains, documents: list[set[str]]) -> list[float]:
+        counts = gains.windows_over(documents, self.threshold) if self.further else [0] * len(documents)
+        return [self.score(int(n), len(words)) for n, words in zip(counts, documents, strict=True)]
+
+
+def _toxic_wording(documents: list[tuple[set[str], int]], evidence: int) -> bytes:
+    """Words that at least `evidence` toxic documents share and that are ten times as frequent there, the most frequent last."""
     seen: tuple[Counter, Counter] = Counter(), Counter()
     totals = Counter(label for _, label in documents)
     for words, label in documents:
-        seen[label].update(set().union(*map(_fragments, words)))
-    telling = {
-        part
-        for part, n in seen[1].items()
-        if n >= 2 and (n + 0.5) / totals[1] > 10 * (seen[0][part] + 0.5) / max(1, totals[0])
-    }
-    toxic = [word for words, label in documents if label for word in sorted(words) if not telling.isdisjoint(_fragments(word))]
-    return toxic, [word for words, label in documents if not label for word in sorted(words)]
+        seen[label].update(words)
+    telling = [
+        (n, word)
+        for word, n in seen[1].items()
+        if n >= evidence and (n + 0.5) / totals[1] > 10 * (seen[0][word] + 0.5) / max(1, totals[0])
+    ]
+    return " ".join(spelled(word) for _, word in sorted(telling)).encode("utf-8", "replace")[-TOXIC_BYTES:]
 
 
 def _dictionary(words: list[str], size: int, samples: int) -> bytes:
     """A dictionary trained on groups of eight words; the words themselves where there are too few to train on."""
     order = np.random.default_rng(7).permutation(len(words))[: 8 * samples]
-    groups = [" ".join(words[k] for k in order[at : at + 8]) for at in range(0, len(order), 8)]
+    groups = [" ".join(spelled(words[k]) for k in order[at : at + 8]) for at in range(0, len(order), 8)]
     encoded = [f"{FRAME}{group} ".encode("utf-8", "replace") for group in groups]
     try:
         return zstandard.train_dictionary(size, encoded).as_bytes()
     except zstandard.ZstdError:
-        return (b"".join(encoded)[-size:] or b" ") + FRAME.encode()
+        return b"".join(encoded)[-size:] or b" "
 
 
 def fit_model(documents: Iterable[tuple[str | None, int]]) -> ToxicityModel:
@@ -142,26 +168,29 @@ def fit_model(documents: Iterable[tuple[str | None, int]]) -> ToxicityModel:
         different.setdefault((int(label), *least), (words, int(label)))
     examples = [different[key] for key in sorted(different, key=lambda key: zlib.crc32(repr(key).encode()))]
     labels = np.array([label for _, label in examples])
-    if not 0 < labels.sum() < len(labels):
-        return ToxicityModel(b" ", b" ", 1 << 30, (float(np.mean(labels)) if len(labels) else 0.0,) * (MOST_WINDOWS + 1))
+    share = float(np.mean(labels)) if len(labels) else 0.0
+    if not 0 < share < 1:
+        return ToxicityModel(b" ", b" ", 0, 0.0, 0.0, share)
     kept = [k for label in (0, 1) for n, k in enumerate(np.flatnonzero(labels == label)) if n % 4 == 3]
     kept = kept if 0 < labels[kept].sum() < len(kept) else list(range(len(labels)))
     held = set(kept) if len(kept) < len(labels) else set()
-    toxic_words, ordinary_words = _training_words([x for k, x in enumerate(examples) if k not in held])
-    truth, share = labels[kept], labels.mean()
-    best = None
-    for toxic_size, ordinary_size in DICTIONARY_SIZES:
-        toxic, ordinary = _dictionary(toxic_words, toxic_size, 30_000), _dictionary(ordinary_words, ordinary_size, 60_000)
-        gains = Gains(toxic, ordinary)
-        held_words = [examples[k][0] for k in kept]
-        for threshold in range(2, 9):
-            counts = np.array(gains.windows_over(held_words, threshold))
-            hits, totals = (np.bincount(counts, weights, MOST_WINDOWS + 1) for weights in (truth, np.ones(len(truth))))
-            scores = np.maximum.accumulate((hits + share) / (totals + 1))
-            sure = np.where(truth == 1, scores[counts], 1 - scores[counts])
-            loss = -np.mean(np.log(np.clip(sure, 1e-6, 1)))
+    seen = [x for k, x in enumerate(examples) if k not in held]
+    ordinary = _dictionary([word for words, label in seen if not label for word in sorted(words)], ORDINARY_BYTES, 60_000)
+    documents, truth = [examples[k][0] for k in kept], labels[kept]
+    sizes, best = np.array([len(words) for words in documents]), None
+    for evidence in EVIDENCE:
+        frame = f" {FRAME}".encode()
+        toxic, plain = ordinary + _toxic_wording(seen, evidence) + frame, ordinary + frame
+        gains = Gains(toxic, plain)
+        for threshold in THRESHOLDS:
+            counts = gains.windows_over(documents, threshold)
+            chance = (counts[truth == 0].sum() + 0.5) / (sizes[truth == 0].sum() + 1)
+            further = max(0.5, float(np.mean(counts[truth == 1] - chance * sizes[truth == 1])))
+            model = ToxicityModel(toxic, plain, threshold, float(chance), further, share)
+            scores = np.array([model.score(int(n), int(size)) for n, size in zip(counts, sizes, strict=True)])
+            loss = -np.mean(np.log(np.clip(np.where(truth == 1, scores, 1 - scores), 1e-6, 1)))
             if best is None or loss < best[0]:
-                best = loss, ToxicityModel(toxic, ordinary, threshold, tuple(float(x) for x in scores))
+                best = loss, model
     return best[1]
 
 
@@ -199,8 +228,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                counts = gains.windows_over([words_of(text) for text in part.column(at).to_pylist()], model.threshold)
-                scores = pa.array([model.scores[n] for n in counts], pa.float64())
+                scores = pa.array(model.scores(gains, [words_of(text) for text in part.column(at).to_pylist()]), pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, name])
 
     schema = T.StructType([*rows.schema.fields, T.StructField(name, T.DoubleType())])
