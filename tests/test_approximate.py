@@ -4,7 +4,7 @@ import math
 
 from urnaflow.operators import ingest
 from urnaflow.plans import log_reports, pipeline, statistics_reports
-from urnaflow.sources.tables import read_log_lines
+from urnaflow.sources.tables import LOG_LINES_SCHEMA, read_log_lines
 
 
 def test_quantiles_within_rank_error(spark, tables_dir):
@@ -41,6 +41,17 @@ def test_sample_bounds(spark, tables_dir):
     assert all(every[(r.log_file_name, r.line_no)] == tuple(r) for r in sample)
 
 
+def test_sample_favours_no_file(spark):
+    import datetime as dt
+
+    # Made-up lines of two equal files, which lie in different tasks.
+    line = "30/10/2022 08:00:00\tINFO\t00000001\tVOTA\tx\tF0"
+    rows = [(f"2_RN/m{k // 1000}.csv", k % 1000, line, dt.datetime(2022, 11, 1)) for k in range(2000)]
+    lines = spark.createDataFrame(rows, LOG_LINES_SCHEMA).coalesce(2)
+    files = [r.log_file_name for r in log_reports.raw_events_sample(lines, fraction=0.5, seed=3).collect()]
+    assert len(files) == 100 and 25 < files.count("2_RN/m0.csv") < 75
+
+
 def test_anomalous_sections_flags_a_planted_outlier(spark):
     import datetime as dt
 

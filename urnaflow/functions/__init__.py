@@ -7,6 +7,7 @@ from urnaflow.functions.parsing import (
     folder_part,
     is_blank_line,
     parse_log_time,
+    path_decoded,
     seconds_between,
     split_fields,
     strip_carriage_return,
@@ -35,6 +36,7 @@ __all__ = [
     "names_any_context",
     "own_context_value",
     "parse_log_time",
+    "path_decoded",
     "phase_of",
     "seconds_between",
     "split_fields",

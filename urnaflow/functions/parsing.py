@@ -79,6 +79,11 @@ def folder_part(folder: Column, i: int) -> Column:
     return F.when(folder_is_valid(folder), F.regexp_extract(folder, _FOLDER_PARTS, i))
 
 
+def path_decoded(text: Column) -> Column:
+    """Text from a URL-encoded path, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def base_name(path: Column) -> Column:
     """The path after its last '/'."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

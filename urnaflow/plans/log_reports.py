@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urnaflow import functions as fx
-from urnaflow import profile
+from urnaflow import profile, workspace
 from urnaflow.profile import LOG_FIELDS
 from urnaflow.operators import episodes, ingest
 from urnaflow.operators.scans import Running, scan_lines
@@ -185,20 +186,24 @@ SELECT path, count(*) AS lines, count(reason) AS rejected, count(reason) / count
 FROM rejects GROUP BY path"""
 
 
-def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows at each stage, from delivered lines to vote statistics."""
-    log_lines = read_log_lines(spark, tables_dir)
-    stages = [
-        ("log_lines", log_lines),
-        ("raw_events", ingest.raw_events(log_lines, columns=("line_no",))),
-        ("vote_events", pipeline.vote_events_of(log_lines)),
-        ("vote_statistics", pipeline.vote_statistics_of(log_lines)),
-    ]
-    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+def stage_row_counts(spark: SparkSession, log_lines: DataFrame, root: str) -> DataFrame:
+    """Rows at each stage, from delivered lines to vote statistics.
+
+    The jobs run once, into ``root``; rows are then counted from the Parquet footers.
+    """
+    paths = pipeline.run_staged(spark, log_lines, root)
+    stages = {
+        "log_lines": log_lines,
+        "raw_events": pipeline.read_raw_events(spark, paths["raw_events"]),
+        "vote_events": pipeline.read_vote_events(spark, paths["vote_events"]),
+        "vote_statistics": pipeline.read_statistics(spark, paths["vote_statistics"]),
+    }
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def stage_row_counts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_row_counts(spark, read_log_lines(spark, tables_dir), workspace.run_dir(spark, "stage_row_counts"))
 
 
 STAGE_ROW_COUNTS_SQL = "WITH " + VOTE_STATISTICS_CTE + """
@@ -445,15 +450,16 @@ FILE_DAY_TRACE_SQL = _with_raw(
 
 
 def raw_events_sample(log_lines: DataFrame, fraction: float = 0.1, cap: int = 100, seed: int | None = None) -> DataFrame:
-    """Each raw event kept independently with probability ``fraction``; at most
-    ``cap`` kept ones returned.
+    """Each raw event kept independently with probability ``fraction``; of more
+    than ``cap`` kept ones, ``cap`` drawn from all alike.
 
     Chance comes from a hash of file and line number, so it falls before repeats
     are removed: copies of a line share its fate, and only kept lines are shuffled.
+    The rows with the smallest hashes are drawn, so at most ``cap`` leave each task.
     """
     seed = random.getrandbits(31) if seed is None else seed
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), FILE, "line_no"), 11) / F.lit(float(1 << 53))
-    return ingest.raw_events(log_lines, keep=chance < fraction).limit(cap)
+    return ingest.raw_events(log_lines, keep=chance < fraction).orderBy(chance).limit(cap)
 
 
 def raw_events_sample_table(spark: SparkSession, tables_dir: str) -> DataFrame:
