@@ -70,6 +70,32 @@ def test_older_delivery_that_arrives_later_replaces_nothing(spark, tmp_path):
     assert_current(spark, tables, new + old)
 
 
+def test_compaction_changes_no_result(spark, tmp_path, monkeypatch):
+    tables = deliveries.Tables(str(tmp_path))
+    waves = [
+        log("2_SP/a.log") + log("2_SP/b.log") + [("2_SP/b.log", 99, "bad line", MODIFIED)],
+        log("2_SP/a.log", LATER, zone="0009") + log("2-SP/c.log"),
+        # File a comes back to its zone, and an older delivery of file b arrives late.
+        log("2_SP/a.log", LATER + dt.timedelta(days=1)) + log("2_SP/b.log", MODIFIED - dt.timedelta(days=1), votes=GOLDEN[:5]),
+    ]
+    for epoch, wave in enumerate(waves):
+        deliveries.apply_batch(frame(spark, wave), epoch, tables)
+        rows = sum(waves[: epoch + 1], [])
+        if epoch == 1:
+            with monkeypatch.context() as patch:
+                patch.setattr(deliveries, "mark", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    deliveries.compact(spark, tables, epoch)
+            assert tables.compacted(spark) == (-1, "")
+            assert_current(spark, tables, rows)
+        if epoch:
+            deliveries.compact(spark, tables, epoch)
+            assert tables.compacted(spark)[0] == epoch
+            files = deliveries.raw_events_table(spark, tables).inputFiles()
+            assert files and all("/compacted/" in name for name in files)
+            assert_current(spark, tables, rows)
+
+
 def test_stream_resumes_after_a_stop(spark, tmp_path):
     tables, landing = deliveries.Tables(str(tmp_path / "tables")), str(tmp_path / "landing")
     waves = [log("2_SP/a.log"), log("2_SP/b.log") + log("2_SP/a.log", LATER, votes=GOLDEN[:5]), []]

@@ -9,6 +9,9 @@ last. A file's current rows are those of the epoch that holds its latest deliver
 so a delivery listed late replaces nothing newer. A batch that died halfway is run
 again by Spark under the same number and replaces only its own folders.
 
+As epochs pile up, `compact` writes their current rows to one new folder and marks
+it last; from then on readers take that folder and the epochs after it.
+
 Vote statistics pool the files of a section. A batch computes anew the sections
 in which its files vote or ever voted, and a section's current rows are those of
 the last epoch that computed it. Turnout needs no such step: windows are counted
@@ -17,8 +20,10 @@ per file, and the counts of current files are added when the table is read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +43,7 @@ from urnaflow.sources.tables import (
     VOTE_EVENTS_SCHEMA,
     VOTE_STATISTICS_SCHEMA,
 )
+from urnaflow.sources.versions import mark, names_in
 
 FILE = "log_file_name"
 SECTION = ("NR_TURNO", "SG_UF", "NR_ZONA", "NR_SECAO")
@@ -46,13 +52,24 @@ TURNOUT_WINDOW = "15 minutes"
 TURNOUT_COLUMNS = ("window_start", "window_end", "uf", "turno", "votes")
 TURNOUT_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, uf string, turno string, votes bigint"
 
-#: Folders over which an epoch's votes are spread by zone; a batch reads only those of its zones.
-ZONE_BUCKETS = 256
-
 #: What a stream can keep current.
 RAW_EVENTS, STATISTICS, TURNOUT = "raw_events", "vote_statistics", "live_turnout"
 OUTPUTS = (RAW_EVENTS, STATISTICS, TURNOUT)
 
+DELIVERIES_SCHEMA = f"{FILE} string, file_modified_at timestamp"
+REJECTS_SCHEMA = f"{FILE} string, line_no bigint, reason string"
+COMPACTED = "compacted"
+
+#: Tables whose current rows are those of current files.
+BY_FILE = {
+    RAW_EVENTS: RAW_EVENTS_SCHEMA,
+    "ingest_rejects": REJECTS_SCHEMA,
+    "vote_events": f"{VOTE_EVENTS_SCHEMA}, zone_bucket int",
+    TURNOUT: f"{FILE} string, {TURNOUT_SCHEMA}",
+}
+
+#: Folders over which an epoch's votes are spread by zone; a batch reads only those of its zones.
+ZONE_BUCKETS = 256
 
 @dataclass(frozen=True)
 class Tables:
@@ -72,9 +89,26 @@ class Tables:
         """Write one epoch's rows of a table; a second try replaces the first."""
         overwrite_parquet(rows, f"{self.root}/{name}/epoch={epoch}")
 
+    def compacted(self, spark: SparkSession) -> tuple[int, str]:
+        """The last epoch that was compacted, -1 if none was, and the folder with the rows up to it."""
+        marks = names_in(spark, f"{self.root}/{COMPACTED}/marks")
+        if not marks:
+            return -1, ""
+        epoch, folder = marks[-1].split(",")
+        return int(epoch), f"{self.root}/{COMPACTED}/{folder}"
+
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        """Rows of all epochs, current or not, with their ``epoch``."""
-        return spark.read.schema(f"{schema}, epoch bigint").parquet(f"{self.root}/{name}")
+        """Rows of all epochs with their ``epoch``, but for rows that compaction found replaced."""
+        def stored(*folders: str, base: str) -> DataFrame:
+            return spark.read.schema(f"{schema}, epoch bigint").option("basePath", base).parquet(*folders)
+
+        last, folder = self.compacted(spark)
+        base, gathered = f"{self.root}/{name}", f"{folder}/{name}"
+        later = [f"{base}/{x}" for x in names_in(spark, base) if x.startswith("epoch=") and int(x[6:]) > last]
+        parts = [stored(*later, base=base)] if later else []
+        if folder and name in names_in(spark, folder):
+            parts.append(stored(gathered, base=gathered))
+        return reduce(DataFrame.unionByName, parts) if parts else stored(base, base=base)
 
 
 def _matching(rows: DataFrame, keys: DataFrame, on: Collection[str]) -> DataFrame:
@@ -86,7 +120,7 @@ def _matching(rows: DataFrame, keys: DataFrame, on: Collection[str]) -> DataFram
 
 def _current_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each file with the epoch of its latest delivery; of equal times, the later epoch."""
-    listed = tables.read(spark, "deliveries", f"{FILE} string, file_modified_at timestamp")
+    listed = tables.read(spark, "deliveries", DELIVERIES_SCHEMA)
     return listed.groupBy(FILE).agg(F.max(F.struct("file_modified_at", "epoch"))["epoch"].alias("epoch"))
 
 
@@ -94,6 +128,11 @@ def _current(spark: SparkSession, tables: Tables, name: str, schema: str) -> Dat
     return _matching(tables.read(spark, name, schema), _current_files(spark, tables), (FILE, "epoch"))
 
 
+def _computed_sections(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each section with the last epoch that computed it."""
+    return tables.read(spark, "computed_sections", SECTION_SCHEMA).groupBy(*SECTION).agg(F.max("epoch").alias("epoch"))
+
+
 def _section_of_vote() -> list[Column]:
     """The section of a vote event, as the statistics publish it."""
     sources = (F.col("turno").try_cast("tinyint"), F.col("uf"), F.col("zona"), F.col("secao"))
@@ -132,7 +171,7 @@ def _recompute_sections(spark: SparkSession, tables: Tables, epoch: int) -> None
     file_sections = tables.read(spark, "file_sections", f"{FILE} string, {SECTION_SCHEMA}")
     touched = _matching(file_sections, listed.where(F.col("epoch") == epoch), (FILE,)).select(*SECTION).distinct()
     buckets = [row.zone_bucket for row in touched.select(_zone_bucket()).distinct().collect()]
-    votes = _current(spark, tables, "vote_events", f"{VOTE_EVENTS_SCHEMA}, zone_bucket int")
+    votes = _current(spark, tables, "vote_events", BY_FILE["vote_events"])
     in_zones = votes.where(F.col("zone_bucket").isin(buckets)).select(*VOTE_EVENT_COLUMNS, *_section_of_vote())
     pooled = _matching(in_zones, touched, SECTION).select(*VOTE_EVENT_COLUMNS)
     tables.write(STATISTICS, epoch, metrics.vote_statistics(pooled))
@@ -160,6 +199,36 @@ def apply_batch(batch: DataFrame, epoch: int, tables: Tables, outputs: Collectio
         _recompute_sections(spark, tables, epoch)
 
 
+def _needed(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """The rows of a table that readers or later batches still need, with their ``epoch``."""
+    if name == "deliveries":
+        last = F.max(F.struct("file_modified_at", "epoch")).alias("last")
+        return tables.read(spark, name, DELIVERIES_SCHEMA).groupBy(FILE).agg(last).select(FILE, "last.*")
+    if name == "file_sections":
+        sections = tables.read(spark, name, f"{FILE} string, {SECTION_SCHEMA}")
+        return sections.groupBy(FILE, *SECTION).agg(F.max("epoch").alias("epoch"))
+    if name == "computed_sections":
+        return _computed_sections(spark, tables)
+    if name == STATISTICS:
+        return _matching(tables.read(spark, name, VOTE_STATISTICS_SCHEMA), _computed_sections(spark, tables), (*SECTION, "epoch"))
+    return _current(spark, tables, name, BY_FILE[name])
+
+
+def compact(spark: SparkSession, tables: Tables, through: int) -> None:
+    """Gather what is still needed of all epochs up to ``through``, which must be complete, in one folder.
+
+    Reads that have begun are not disturbed, and a run that dies changes nothing.
+    What was compacted may be removed once no one reads it any more.
+    """
+    folder = uuid.uuid4().hex
+    for name in names_in(spark, tables.root):
+        if name in (*BY_FILE, STATISTICS, "deliveries", "file_sections", "computed_sections"):
+            layout = ["zone_bucket"] if name == "vote_events" else []
+            rows = _needed(spark, tables, name).where(F.col("epoch") <= through).hint("rebalance", *layout)
+            rows.write.partitionBy(*layout).parquet(f"{tables.root}/{COMPACTED}/{folder}/{name}")
+    mark(spark, f"{tables.root}/{COMPACTED}/marks", f"{through:012d},{folder}")
+
+
 def read_delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving deliveries, oldest file first, with the declared schema."""
     reader = spark.readStream.schema(LOG_LINES_SCHEMA).option("latestFirst", "false")
@@ -191,26 +260,24 @@ def start(
 
 def raw_events_table(spark: SparkSession, tables: Tables) -> DataFrame:
     """Raw events of each file's latest delivery."""
-    return _current(spark, tables, RAW_EVENTS, RAW_EVENTS_SCHEMA).select(*RAW_EVENT_COLUMNS)
+    return _current(spark, tables, RAW_EVENTS, BY_FILE[RAW_EVENTS]).select(*RAW_EVENT_COLUMNS)
 
 
 def rejects_table(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rejected lines of each file's latest delivery."""
-    rejects = _current(spark, tables, "ingest_rejects", f"{FILE} string, line_no bigint, reason string")
+    rejects = _current(spark, tables, "ingest_rejects", REJECTS_SCHEMA)
     return rejects.select(F.col(FILE).alias("path"), "line_no", "reason")
 
 
 def statistics_table(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row per vote of all current files."""
-    computed = tables.read(spark, "computed_sections", SECTION_SCHEMA)
-    latest = computed.groupBy(*SECTION).agg(F.max("epoch").alias("epoch"))
     rows = tables.read(spark, STATISTICS, VOTE_STATISTICS_SCHEMA)
-    return _matching(rows, latest, (*SECTION, "epoch")).select(*STATISTICS_COLUMNS)
+    return _matching(rows, _computed_sections(spark, tables), (*SECTION, "epoch")).select(*STATISTICS_COLUMNS)
 
 
 def turnout_table(spark: SparkSession, tables: Tables) -> DataFrame:
     """Recorded votes per state, round and 15-minute window."""
-    counts = _current(spark, tables, TURNOUT, f"{FILE} string, {TURNOUT_SCHEMA}")
+    counts = _current(spark, tables, TURNOUT, BY_FILE[TURNOUT])
     return counts.groupBy("window_start", "window_end", "uf", "turno").agg(F.sum("votes").alias("votes")).select(
         *TURNOUT_COLUMNS
     )
