@@ -94,6 +94,13 @@ def test_search_matches_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 400, 50))
 
 
+def test_a_repeated_query_asks_once(spark):
+    table = spark.createDataFrame([(1, [3, 4]), (2, [1, 0]), (3, [0, 1])], "id long, vector array<long>")
+    asked = spark.createDataFrame([(1, [3, 4]), (1, [3, 4]), (1, [9, 0])], table.schema)
+    found = vector_search.nearest_by_inner_product(table, asked).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 3, 4), (1, 2, 2, 3)]
+
+
 def test_few_vectors_are_read_exactly():
     centres = np.repeat(np.eye(8, dtype=np.int64) * 1000, 200, axis=0)
     vectors = centres + np.random.default_rng(1).integers(0, 20, centres.shape)

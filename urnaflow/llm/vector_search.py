@@ -80,10 +80,12 @@ def nearest_by_inner_product(candidates: DataFrame, queries: DataFrame, k: int =
 
     Both tables have `id` and `vector`, an array of whole numbers. A query is no
     candidate of its own; ties go to the smaller id; a query with fewer
-    candidates gets them all, and only vectors of its length are candidates.
+    candidates gets them all, and only vectors of its length are candidates. An id
+    asks once: of its rows, the smallest vector counts.
     Queries go to the executors in passes of about `queries_per_pass`, so what a
     task holds doesn't grow with their number; each task returns `k` rows a query.
     """
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     passes = max(1, -(-queries.count() // queries_per_pass))
     found = None
     for number in range(passes):
