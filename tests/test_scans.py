@@ -1,10 +1,13 @@
 """Two-level running scans against a plain per-file computation."""
 
 import random
+import re
 
+from fixtures import MODIFIED
 from pyspark.sql import functions as F
 
 from urnaflow.operators.scans import Running, scan_lines
+from urnaflow.plans import pipeline
 
 
 def test_scans_match_brute_force(spark):
@@ -36,3 +39,14 @@ def test_scans_match_brute_force(spark):
             assert r.prev_v == (seq[i - 1][2] if i else None)
             if v is not None:
                 best = v if best is None else max(best, v)
+
+
+def test_a_task_gets_no_more_lines_of_a_longer_log(spark):
+    for millions in (5, 6):
+        lines = spark.range(millions * 1_000_000).select(
+            F.format_string("2_RN/m%d.csv", F.col("id") % 2).alias("path"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("line"),
+            F.lit(MODIFIED).alias("file_modified_at"),
+        )
+        plan = pipeline.vote_events_of(lines)._jdf.queryExecution().executedPlan().toString()
+        dealt = re.findall(r"hashpartitioning\(log_file_name.*, (\d+)\), REPARTITION", plan)
+        assert len(dealt) == 3 and set(dealt) == {str(2 * millions)}
