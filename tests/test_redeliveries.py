@@ -35,3 +35,10 @@ def test_votes_of_a_log_without_header(spark):
     official = spark.createDataFrame([(1, "2", "RN", "9012", "3456", "00001", 9, 2, MODIFIED)], results.SECTION_RESULTS_SCHEMA)
     got = {tuple(r) for r in unplaced_votes.recovered_votes(frame(spark, rows), official).collect()}
     assert got == {("2", "RN", "9012", "3456", 2, 0, 2), ("2", "RN", None, None, 2, 0, None)}
+
+
+def test_votes_to_place_are_cut_from_the_logs_once(spark):
+    rows = log_rows("2_RN/u1234567890123456-7.csv", [("99:99:99", "VOTA", "CAST")], header=False)
+    official = spark.createDataFrame([], results.SECTION_RESULTS_SCHEMA)
+    plan = unplaced_votes.recovered_votes(frame(spark, rows), official)._jdf.queryExecution().optimizedPlan().toString()
+    assert "file_modified_at" not in plan

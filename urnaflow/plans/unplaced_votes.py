@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from urnaflow import functions as fx
 from urnaflow import profile
+from urnaflow.llm.staging import cut
 from urnaflow.operators import ingest
 from urnaflow.operators.scans import Running, scan_lines
 from urnaflow.operators.sizing import broadcast_if_small
@@ -30,13 +31,14 @@ def _round_of(day: Column) -> Column:
 def with_day(votes: DataFrame, log_lines: DataFrame) -> DataFrame:
     """``votes`` with ``day``: their own, or else that of the nearest earlier line of their file that has one.
 
-    Only the files of undated votes are scanned for it.
+    Only the files of undated votes are parsed and scanned for it. ``votes`` is read
+    several times, so pass rows that are stored.
     """
     undated = votes.where("datetime is null").select(FILE, "line_no")
-    raw = ingest.raw_events(log_lines, columns=("datetime", FILE, "line_no"))
-    raw = raw.join(broadcast_if_small(undated.select(FILE).distinct()), FILE, "left_semi")
+    files = broadcast_if_small(undated.select(F.col(FILE).alias("path")).distinct())
+    raw = ingest.raw_events(log_lines.join(files, "path", "left_semi"), columns=("datetime", FILE, "line_no"))
     days = scan_lines(raw, [FILE], [Running("_day", "last", F.to_date("datetime"))]).select(FILE, "line_no", "_day")
-    found = days.join(broadcast_if_small(undated), [FILE, "line_no"], "left_semi")
+    found = cut(days.join(broadcast_if_small(undated), [FILE, "line_no"], "left_semi"))
     dated = votes.join(broadcast_if_small(found), [FILE, "line_no"], "left")
     return dated.withColumn("day", F.coalesce(F.to_date("datetime"), "_day")).drop("_day")
 
@@ -52,7 +54,8 @@ def recovered_votes(log_lines: DataFrame, latest_results: DataFrame) -> DataFram
     has_run = name.rlike("[0-9]{13}")
     in_name = [F.when(has_run, F.regexp_extract(name, PLACE_IN_NAME, k)) for k in (1, 2)]
     unplaced = F.col("turno").isNull() | F.col("zona").isNull() | section.isNull()
-    placed = with_day(votes.select(FILE, "line_no", "datetime", "turno", "uf", "zona", "secao"), log_lines).select(
+    stored = cut(votes.select(FILE, "line_no", "datetime", "turno", "uf", "zona", "secao"))
+    placed = with_day(stored, log_lines).select(
         F.coalesce("turno", _round_of(F.col("day"))).alias("turno"), "uf",
         F.coalesce("zona", in_name[0]).alias("zona"), F.coalesce(section, in_name[1]).alias("secao"), unplaced.alias("unplaced"),
     )
