@@ -41,12 +41,29 @@ def test_scans_match_brute_force(spark):
                 best = v if best is None else max(best, v)
 
 
+def _log_lines(spark, millions):
+    return spark.range(millions * 1_000_000).select(
+        F.format_string("2_RN/m%d.csv", F.col("id") % 2).alias("path"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("line"),
+        F.lit(MODIFIED).alias("file_modified_at"),
+    )
+
+
 def test_a_task_gets_no_more_lines_of_a_longer_log(spark):
     for millions in (5, 6):
-        lines = spark.range(millions * 1_000_000).select(
-            F.format_string("2_RN/m%d.csv", F.col("id") % 2).alias("path"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("line"),
-            F.lit(MODIFIED).alias("file_modified_at"),
-        )
+        lines = _log_lines(spark, millions)
         plan = pipeline.vote_events_of(lines)._jdf.queryExecution().executedPlan().toString()
         dealt = re.findall(r"hashpartitioning\(log_file_name.*, (\d+)\), REPARTITION", plan)
         assert len(dealt) == 3 and set(dealt) == {str(2 * millions)}
+
+
+def test_votes_are_dealt_to_as_many_tasks_as_their_lines(spark):
+    lines = _log_lines(spark, 5)
+    made = {
+        "statistics": pipeline.vote_statistics_of(lines),
+        "per file": pipeline.vote_statistics_of(lines, per_file=True),
+    }
+    for name, df in made.items():
+        shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), [A-Z]", df._jdf.queryExecution().executedPlan().toString())
+        # One row per file is grouped by path; all other shuffles move lines or votes.
+        other = [by for by, tasks in shuffles if not by.startswith("path#") and tasks != "10"]
+        assert shuffles and not other, (name, other)

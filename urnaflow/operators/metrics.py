@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from urnaflow import functions as fx
 from urnaflow import profile
 from urnaflow.operators.episodes import time_key
+from urnaflow.operators.sizing import deal
 
 VOTE_KEY = ("turno", "uf", "zona", "secao", "vote_local_id")
 FILE = "log_file_name"
@@ -72,19 +73,20 @@ def _with_handed(sums: str, phase: str) -> Column:
     return F.sum(F.coalesce(F.col(sums) + handed, F.col(sums), handed)).alias(sums)
 
 
-def vote_statistics(vote_events: DataFrame, per_file: bool = False) -> DataFrame:
+def vote_statistics(vote_events: DataFrame, per_file: bool = False, tasks: int | None = None) -> DataFrame:
     """One row per vote with attempts, biometric success, phase times, bounds
     and context, in the published 15 columns.
 
     A vote is (turno, uf, zona, secao, vote number), NULL a value, pooling
     the files of a section; ``per_file=True`` keeps each file apart and adds
-    LOG_FILE_NAME.
+    LOG_FILE_NAME. Lines, and then stretches, are dealt to ``tasks`` tasks.
     """
     key = list(VOTE_KEY) + ([FILE] if per_file else [])
     w = vote_order([*key, STRETCH])
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     op = F.col("operation")
-    lined = vote_events.withColumn(STRETCH, stretch_of(key)).select(
+    stretch = [] if per_file else [STRETCH]
+    lined = deal(vote_events.withColumn(STRETCH, stretch_of(key)), tasks, *key, *stretch).select(
         *key,
         STRETCH,
         *([] if per_file else [FILE]),
@@ -108,7 +110,7 @@ def vote_statistics(vote_events: DataFrame, per_file: bool = False) -> DataFrame
         *[F.max(c).alias(c) for c in ("_phase", "_model", "_municipio")],
     )
     before = F.lag("_end").over(Window.partitionBy(*key).orderBy(STRETCH))
-    agg = stretches.withColumn("_handed", fx.seconds_between(before, F.col("_start"))).groupBy(*key).agg(
+    agg = deal(stretches, tasks, *key).withColumn("_handed", fx.seconds_between(before, F.col("_start"))).groupBy(*key).agg(
         F.sum("_attempts").alias("_attempts"),
         F.bool_or("_manual").alias("_manual"),
         _with_handed("_digitacao", "DIGITACAO"),
