@@ -61,6 +61,7 @@ def test_votes_are_dealt_to_as_many_tasks_as_their_lines(spark):
     made = {
         "statistics": pipeline.vote_statistics_of(lines),
         "per file": pipeline.vote_statistics_of(lines, per_file=True),
+        "complete only": pipeline.vote_statistics_of(lines, complete_only=True),
     }
     for name, df in made.items():
         shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), [A-Z]", df._jdf.queryExecution().executedPlan().toString())
