@@ -7,7 +7,7 @@ from fixtures import MODIFIED
 from pyspark.sql import functions as F
 
 from urnaflow.operators.scans import Running, scan_lines
-from urnaflow.plans import pipeline
+from urnaflow.plans import pipeline, vote_reports
 
 
 def test_scans_match_brute_force(spark):
@@ -58,10 +58,12 @@ def test_a_task_gets_no_more_lines_of_a_longer_log(spark):
 
 def test_votes_are_dealt_to_as_many_tasks_as_their_lines(spark):
     lines = _log_lines(spark, 5)
+    votes = pipeline.vote_events_of(lines, tasks=10)
     made = {
         "statistics": pipeline.vote_statistics_of(lines),
         "per file": pipeline.vote_statistics_of(lines, per_file=True),
         "complete only": pipeline.vote_statistics_of(lines, complete_only=True),
+        "by opener": vote_reports.vote_events_by_opener(votes, 10),
     }
     for name, df in made.items():
         shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), [A-Z]", df._jdf.queryExecution().executedPlan().toString())
