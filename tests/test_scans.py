@@ -64,6 +64,7 @@ def test_votes_are_dealt_to_as_many_tasks_as_their_lines(spark):
         "per file": pipeline.vote_statistics_of(lines, per_file=True),
         "complete only": pipeline.vote_statistics_of(lines, complete_only=True),
         "by opener": vote_reports.vote_events_by_opener(votes, 10),
+        "incomplete": vote_reports.incomplete_episodes(votes, 10),
     }
     for name, df in made.items():
         shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), [A-Z]", df._jdf.queryExecution().executedPlan().toString())
