@@ -7,7 +7,7 @@ from fixtures import MODIFIED
 from pyspark.sql import functions as F
 
 from urnaflow.operators.scans import Running, scan_lines
-from urnaflow.plans import pipeline, vote_reports
+from urnaflow.plans import pipeline, statistics_reports, vote_reports
 
 
 def test_scans_match_brute_force(spark):
@@ -65,6 +65,7 @@ def test_votes_are_dealt_to_as_many_tasks_as_their_lines(spark):
         "complete only": pipeline.vote_statistics_of(lines, complete_only=True),
         "by opener": vote_reports.vote_events_by_opener(votes, 10),
         "incomplete": vote_reports.incomplete_episodes(votes, 10),
+        "idle gaps": statistics_reports.section_idle_gaps(pipeline.vote_statistics_of(lines), tasks=10),
     }
     for name, df in made.items():
         shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), [A-Z]", df._jdf.queryExecution().executedPlan().toString())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urnaflow import workspace
 from urnaflow.functions import seconds_between
+from urnaflow.operators.sizing import deal, tasks_for
 from urnaflow.plans.pipeline import VOTE_STATISTICS_CTE, VOTE_STATISTICS_DEDUP_COPIES_SQL, vote_statistics_of
 from urnaflow.sources.tables import STATISTICS_COLUMNS, STATISTICS_KEY, read_log_lines
 
@@ -159,15 +160,15 @@ SELECT NR_TURNO, SG_UF, NR_ZONA, NR_SECAO, min(DT_INICIO_VOTO) AS first_vote_sta
 FROM vote_statistics GROUP BY NR_TURNO, SG_UF, NR_ZONA, NR_SECAO""")
 
 
-def section_idle_gaps(stats: DataFrame, long_gap_seconds: int = 600) -> DataFrame:
+def section_idle_gaps(stats: DataFrame, long_gap_seconds: int = 600, tasks: int | None = None) -> DataFrame:
     """Longest pause between consecutive votes of each section.
 
     A section holds at most a few hundred voters, so its votes are ordered
-    in one window partition.
+    in one window partition. Sections are dealt to ``tasks`` tasks.
     """
     timed = stats.where(F.col("DT_INICIO_VOTO").isNotNull() & F.col("DT_FIM_VOTO").isNotNull())
     w = Window.partitionBy(*SECTION).orderBy("DT_INICIO_VOTO", "NR_SEQ_VOTO")
-    gaps = timed.select(
+    gaps = deal(timed, tasks, *SECTION).select(
         *SECTION, seconds_between(F.lag("DT_FIM_VOTO").over(w), F.col("DT_INICIO_VOTO")).alias("gap")
     ).where(F.col("gap").isNotNull())
     return gaps.groupBy(*SECTION).agg(
@@ -177,7 +178,8 @@ def section_idle_gaps(stats: DataFrame, long_gap_seconds: int = 600) -> DataFram
 
 
 def section_idle_gaps_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return section_idle_gaps(_stats(spark, tables_dir))
+    log_lines = read_log_lines(spark, tables_dir)
+    return section_idle_gaps(vote_statistics_of(log_lines), tasks=tasks_for(log_lines))
 
 
 SECTION_IDLE_GAPS_SQL = _with(
